@@ -41,7 +41,7 @@ def report_rollup(requests: DataFrame) -> DataFrame:
     return requests.groupingSets(
         [["host"], ["path"], ["status"]], "host", "path", "status"
     ).agg(
-        F.grouping_id().alias("grouping"),
+        F.grouping_id().cast("int").alias("grouping"),
         F.count(F.lit(1)).alias("count"),
         F.sum(size.cast("double")).alias("size_sum"),
         F.count(size).alias("size_n"),
