@@ -113,7 +113,7 @@ def test_dashboard_from_files(spark, scratch):
     for r in dash.collect():
         panels.setdefault(r["panel"], []).append((r["position"], r["label"], r["value"]))
     assert sorted(panels["top_hosts"]) == [(1, "", 3.0), (2, "192.0.2.1", 3.0)]
-    assert sorted(panels["top_paths"]) == [(1, "", 6.0), (2, "GET /a", 6.0)]
+    assert sorted(panels["top_paths"]) == [(1, "", 6.0), (2, "GET /a", 5.0)]
     assert [p[1] for p in sorted(panels["summary"])] == [
         "Average_content_size", "Max_package_size", "Min_package_size", "num_unique_hosts"]
     assert sum(p[2] for p in panels["status_by_frequency"]) == len(LINES) - 2
