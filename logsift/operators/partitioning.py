@@ -1,0 +1,21 @@
+"""Partitioning helpers for CPU-heavy row work.
+
+Parsing log lines is CPU-bound (regular expressions per line), so a scan that
+yields fewer input splits than the cluster has task slots leaves cores idle:
+a small Parquet file with two row groups, or a handful of unsplittable gzip
+files, is read by two tasks. ``spread`` redistributes such a scan round-robin
+over all slots. On large inputs, where splits far outnumber slots, it returns
+the DataFrame unchanged and adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
+    """``df`` repartitioned over ``slots`` tasks if it has fewer partitions."""
+    slots = slots or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators import reports as rep
 from logsift.operators.parse import parse_access_log, parse_lines
+from logsift.operators.partitioning import spread
 from logsift.operators.rollup import (
     HOST_SET,
     PATH_SET,
@@ -96,7 +97,7 @@ def run_reports(
     Blank lines are skipped and every other line is parsed, none dropped; the
     line count and the parsed row count are the same figure and are logged.
     """
-    lines = read_log_lines(spark, input_root)
+    lines = spread(read_log_lines(spark, input_root))
     requests = parse_access_log(lines, column="value")
     result = report_requests(spark, requests, out, run_id, host_threshold, path_threshold)
     log.info("non-blank log lines: %d", result.lines)
@@ -112,7 +113,7 @@ def ingest_requests(spark: SparkSession, input_root: str, table_path: str) -> Da
     """
     if path_exists(spark, table_path):
         raise FileExistsError(f"request table already exists: {table_path}")
-    lines = read_log_lines(spark, input_root, with_file=True)
+    lines = spread(read_log_lines(spark, input_root, with_file=True))
     parsed = parse_access_log(lines, column="value", keep=["log_file"])
     parsed.write.mode("errorifexists").parquet(table_path)
     return spark.read.parquet(table_path)

@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from logsift.operators import parse as prs
 from logsift.operators import reports as rep
 from logsift.operators import servers as srv
+from logsift.operators.partitioning import spread
 from logsift.plans.tables import access_lines, log_files
 
 POSITION = ["log_file", "line_no"]
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return access_lines(spark, root)
+def _lines(spark: SparkSession, root: str, columns: tuple[str, ...] = ("log_file", "line_no", "line")) -> DataFrame:
+    """The raw lines, pruned to ``columns`` and spread over all task slots."""
+    return spread(access_lines(spark, root).select(*columns))
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
     """Non-blank lines parsed into request rows (the report jobs' input)."""
-    return prs.parse_lines(_lines(spark, root))
+    return prs.parse_lines(_lines(spark, root, ("line",)))
 
 
 def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
@@ -59,15 +61,15 @@ def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_failure_counts(spark: SparkSession, root: str) -> DataFrame:
-    return prs.parse_failure_counts(_lines(spark, root))
+    return prs.parse_failure_counts(_lines(spark, root, ("line",)))
 
 
 def line_count(spark: SparkSession, root: str) -> DataFrame:
-    return prs.line_count(_lines(spark, root))
+    return prs.line_count(_lines(spark, root, ("line",)))
 
 
 def parsed_count(spark: SparkSession, root: str) -> DataFrame:
-    return prs.parsed_count(_lines(spark, root))
+    return prs.parsed_count(_lines(spark, root, ("line",)))
 
 
 def line_status_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -99,12 +101,12 @@ def line_status_filter(spark: SparkSession, root: str, code: int = rep.DEFAULT_S
 
 
 def per_file_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    return srv.per_file_line_counts(_lines(spark, root), log_files(spark, root))
+    return srv.per_file_line_counts(_lines(spark, root, ("log_file", "line")), log_files(spark, root))
 
 
 def per_server_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return srv.per_server_status_counts(_lines(spark, root), log_files(spark, root))
+    return srv.per_server_status_counts(_lines(spark, root, ("log_file", "line")), log_files(spark, root))
 
 
 def per_server_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
-    return srv.per_server_traffic_summary(_lines(spark, root), log_files(spark, root))
+    return srv.per_server_traffic_summary(_lines(spark, root, ("log_file", "line")), log_files(spark, root))
