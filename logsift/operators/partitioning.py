@@ -6,11 +6,18 @@ a small Parquet file with two row groups, or a handful of unsplittable gzip
 files, is read by two tasks. ``spread`` redistributes such a scan round-robin
 over all slots. On large inputs, where splits far outnumber slots, it returns
 the DataFrame unchanged and adds no shuffle.
+
+When it does spread, the row work has to stay on the spread side: Catalyst
+would otherwise push a later filter (say, "lines whose status is unreadable",
+which evaluates every pattern) back below the exchange onto the few scan
+tasks. A filter on ``spark_partition_id()`` is nondeterministic, so nothing
+is pushed past it; it is always true and drops no row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
@@ -18,4 +25,4 @@ def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
     slots = slots or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots)
+    return df.repartition(slots).where(F.spark_partition_id() >= 0)

@@ -28,7 +28,7 @@ from logsift.operators.rollup import (
 )
 from logsift.sources import bundle as bnd
 from logsift.sources.logs import read_log_lines
-from logsift.sources.storage import path_exists
+from logsift.sources.storage import materialize, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +43,6 @@ class ReportRun:
     row_counts: DataFrame  # report STRING, row_count BIGINT
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
-
-
 def _row_counts(rollup: DataFrame, host_threshold: int, path_threshold: int) -> DataFrame:
     grouping, count = F.col("grouping"), F.col("count")
     counts = rollup.agg(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -43,3 +43,18 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return f"{base.rstrip('/')}/logsift/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage on shared storage.
+
+    Uses the SparkContext's reliable checkpoint folder when one is set, or
+    else writes Parquet under ``spark.checkpoint.dir``. Either way a lost
+    executor never forces the lineage behind ``df`` to be recomputed.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = shared_scratch(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
