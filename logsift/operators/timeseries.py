@@ -26,6 +26,20 @@ def hour_of(ts: Column) -> Column:
     )
 
 
+def wall_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-free timestamp, by its fields.
+
+    Differences of these are true wall-clock gaps; ``timestamp_diff`` and
+    ``unix_seconds`` would read TIMESTAMP_NTZ through the session time zone.
+    """
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * 86400
+        + F.hour(ts) * 3600
+        + F.minute(ts) * 60
+        + F.second(ts)
+    )
+
+
 def day_of(ts: Column) -> Column:
     """Calendar date of a zone-free timestamp."""
     return F.to_date(ts)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsift.operators import breakdowns as brk
+from logsift.operators import delivery as dlv
 from logsift.operators import parse as prs
 from logsift.operators import reports as rep
 from logsift.operators import servers as srv
@@ -110,3 +112,19 @@ def per_server_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def per_server_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
     return srv.per_server_traffic_summary(_lines(spark, root, ("log_file", "line")), log_files(spark, root))
+
+
+def late_lines_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per log file: lines stamped earlier than the line before them."""
+    return dlv.late_lines_per_file(_lines(spark, root), log_files(spark, root))
+
+
+def redelivered_lines_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per log file: rows delivered, distinct lines and redelivered copies."""
+    return dlv.redelivered_lines_per_file(_lines(spark, root), log_files(spark, root))
+
+
+def top_error_paths_by_server(spark: SparkSession, root: str) -> DataFrame:
+    """Per server: the five paths most often answered with an error status."""
+    parsed = prs.parse_lines(_lines(spark, root, ("log_file", "line")), keep=["log_file"])
+    return brk.top_error_paths_by_server(parsed, log_files(spark, root))

@@ -221,3 +221,40 @@ UNION ALL
 SELECT 'summary', 3, 'Min_package_size', CAST("Min" AS DOUBLE) FROM ({TRAFFIC_SUMMARY})
 UNION ALL
 SELECT 'summary', 4, 'num_unique_hosts', CAST(unique_host AS DOUBLE) FROM ({TRAFFIC_SUMMARY})"""
+
+REQUEST_METHOD_COUNTS = r"""
+SELECT regexp_extract(path, '^([A-Z]+)[ \t\n\x0B\f\r]', 1) AS method, count(*) AS "count"
+FROM requests GROUP BY 1"""
+
+STATUS_SHARE_BY_HOUR = """
+SELECT hour, status, "count", "count" / sum("count") OVER (PARTITION BY hour) AS share
+FROM (SELECT date_trunc('hour', "timestamp") AS hour, status, count(*) AS "count"
+      FROM requests GROUP BY 1, 2)"""
+
+LATE_LINES_PER_FILE = f"""
+WITH s AS (SELECT log_file, line_no, "timestamp" AS ts FROM {PARSED}),
+prev AS (SELECT log_file, line_no + 1 AS line_no, max(ts) AS prev_ts FROM s
+         WHERE ts IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT s.log_file,
+             CASE WHEN s.ts < prev.prev_ts THEN date_diff('second', s.ts, prev.prev_ts) END AS late
+      FROM s LEFT JOIN prev ON s.log_file = prev.log_file AND s.line_no = prev.line_no)
+SELECT f.log_file, f.server, coalesce(count(g.log_file), 0) AS lines,
+       coalesce(count(g.late), 0) AS late_lines, max(g.late) AS max_late_seconds
+FROM log_files f LEFT JOIN g ON g.log_file = f.log_file
+GROUP BY f.log_file, f.server"""
+
+REDELIVERED_LINES_PER_FILE = """
+WITH c AS (SELECT log_file, line_no, line, count(*) AS n FROM access_lines GROUP BY 1, 2, 3)
+SELECT f.log_file, f.server, coalesce(sum(c.n), 0) AS rows, count(c.log_file) AS distinct_lines,
+       coalesce(sum(c.n), 0) - count(c.log_file) AS redelivered
+FROM log_files f LEFT JOIN c ON c.log_file = f.log_file
+GROUP BY f.log_file, f.server"""
+
+TOP_ERROR_PATHS_BY_SERVER = f"""
+SELECT server, position, path, "count" FROM (
+  SELECT server, path, "count",
+         CAST(row_number() OVER (PARTITION BY server ORDER BY "count" DESC, path ASC) AS INTEGER) AS position
+  FROM (SELECT f.server, p.path, count(*) AS "count"
+        FROM {_LINE_ERRORS} p LEFT JOIN log_files f ON p.log_file = f.log_file
+        GROUP BY 1, 2))
+WHERE position <= 5"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import approx as apx
+from logsift.operators import breakdowns as brk
 from logsift.operators import reports as rep
 from logsift.operators import timeseries as ts
 from logsift.plans.tables import requests
@@ -139,3 +140,13 @@ def approx_top_hosts(spark: SparkSession, root: str, k: int = rep.DEFAULT_TOP_K)
 def approx_frequent_paths(spark: SparkSession, root: str) -> DataFrame:
     """Frequent paths with estimated counts."""
     return apx.approx_frequent_paths(requests(spark, root))
+
+
+def request_method_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per HTTP method, unreadable requests as ''."""
+    return brk.request_method_counts(requests(spark, root))
+
+
+def status_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per wall-clock hour and status: count and share of the hour's requests."""
+    return brk.status_share_by_hour(requests(spark, root))
