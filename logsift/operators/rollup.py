@@ -50,6 +50,20 @@ def report_rollup(requests: DataFrame) -> DataFrame:
     )
 
 
+def compact_rollup(rollup: DataFrame, path_threshold: int = DEFAULT_PATH_THRESHOLD) -> DataFrame:
+    """Drop the path rows below the path threshold before the rollup is stored.
+
+    Query strings make distinct paths nearly as many as the requests, so
+    those rows are the bulk of a full rollup, yet the reports read only the
+    frequent ones. Status and host rows are all kept: counting the host rows
+    gives the exact number of distinct hosts. A filter on the aggregate
+    output, so the input is still scanned once.
+    """
+    _check_threshold(path_threshold)
+    grouping = F.col("grouping")
+    return rollup.where((grouping != PATH_SET) | (F.col("count") >= path_threshold))
+
+
 def _set(rollup: DataFrame, grouping: int) -> DataFrame:
     return rollup.where(F.col("grouping") == grouping)
 
@@ -76,7 +90,10 @@ def rollup_frequent(rollup: DataFrame, key: str, min_count: int) -> DataFrame:
 
 
 def rollup_summary(rollup: DataFrame) -> DataFrame:
-    """Average, Max, Min and unique_host, plus the total row count as ``lines``."""
+    """Average, Max, Min and unique_host, plus the total row count as ``lines``.
+
+    Works on a full or a compacted rollup: both keep every host row.
+    """
     is_status = F.col("grouping") == STATUS_SET
     size_sum = F.sum(F.when(is_status, F.col("size_sum")))
     size_n = F.sum(F.when(is_status, F.col("size_n")))

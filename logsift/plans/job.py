@@ -22,6 +22,7 @@ from logsift.operators.rollup import (
     HOST_SET,
     PATH_SET,
     STATUS_SET,
+    compact_rollup,
     report_rollup,
     rollup_reports,
     rollup_summary,
@@ -71,7 +72,8 @@ def report_requests(
     run_dir = f"{out.rstrip('/')}/{run_id}"
     if path_exists(spark, run_dir):
         raise FileExistsError(f"run folder already exists: {run_dir}")
-    rollup = materialize(report_rollup(requests.select("host", "path", "status", "content_size")))
+    grouped = report_rollup(requests.select("host", "path", "status", "content_size"))
+    rollup = materialize(compact_rollup(grouped, path_threshold))
     lines = rollup_summary(rollup).select("lines").first()["lines"]
     log.info("parsed request rows: %d", lines)
     bnd.write_bundle(spark, rollup_reports(rollup, host_threshold, path_threshold), out, run_id)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators.reports import DEFAULT_HOST_THRESHOLD, DEFAULT_PATH_THRESHOLD, _check_threshold
-from logsift.operators.rollup import rollup_reports
+from logsift.operators.rollup import compact_rollup, rollup_reports
 from logsift.sources import bundle as bnd
 from logsift.sources.storage import materialize, path_exists
 from logsift.streaming import running as run
@@ -62,6 +62,6 @@ def publish_bundle(spark: SparkSession, sink: str, out: str, run_id: str | None
     run_id = run_id or bnd.new_run_id()
     if path_exists(spark, f"{out.rstrip('/')}/{run_id}"):
         raise FileExistsError(f"run folder already exists: {out}/{run_id}")
-    rollup = materialize(current_rollup(spark, sink))
+    rollup = materialize(compact_rollup(current_rollup(spark, sink)))
     bnd.write_bundle(spark, rollup_reports(rollup), out, run_id)
     return bnd.bundle_contents(bnd.read_bundle(spark, out, run_id)).select("report", "row_count")

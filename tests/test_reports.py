@@ -127,3 +127,17 @@ def test_filters_reach_the_scan(spark, data_dir):
     df = spark.read.parquet(f"{data_dir}/sf0.001/requests.parquet")
     plan = rep.not_found_paths(df)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,404)]" in plan
+
+
+def test_compacted_rollup_keeps_every_report(spark):
+    from logsift.operators.rollup import compact_rollup
+
+    rows = [("h1", None, "GET /a", 200, 5)] * 3 + [("h2", None, "GET /b", 404, None)] * 2
+    rows += [("h3", None, "GET /c", None, 7)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    full = rollup_reports(report_rollup(df), 0, 2)
+    compacted_rollup = compact_rollup(report_rollup(df), 2)
+    compacted = rollup_reports(compacted_rollup, 0, 2)
+    for name in full:
+        assert _rows(compacted[name]) == _rows(full[name]), name
+    assert compacted_rollup.where("grouping = 5").count() == 2
