@@ -132,18 +132,89 @@ ROLLUP_SCHEMA = f"host STRING, path STRING, status INT, grouping INT, {SIZE_PART
 ROLLUP_KEYS = ["host", "path", "status", "grouping"]
 
 
+def _snapshots(sink: str) -> str:
+    return f"{sink.rstrip('/')}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, sink: str) -> int | None:
+    """Batch id covered by the newest complete snapshot of a changelog, if any."""
+    folder = _snapshots(sink)
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    covered = [
+        int(st.getPath().getName()[len("upto="):])
+        for st in fs.listStatus(hpath)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(covered) if covered else None
+
+
+def _totals(
+    spark: SparkSession, sink: str, keys: list[str], schema: str, upto: int | None = None
+) -> DataFrame:
+    """Fold the newest snapshot and the batches after it (up to ``upto``) into
+    one row per key: the row of the latest batch."""
+    snapshot = _newest_snapshot(spark, sink)
+    parts = []
+    if snapshot is not None:
+        snap = spark.read.schema(schema).parquet(f"{_snapshots(sink)}/upto={snapshot}")
+        parts.append(snap.withColumn("batch_id", F.lit(snapshot).cast("bigint")))
+    if path_exists(spark, sink):
+        log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(sink)
+        if snapshot is not None:
+            log = log.where(F.col("batch_id") > snapshot)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        parts.append(log)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in values])
+
+
 def latest_totals(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
     """The current totals: for every key, its row from the latest batch.
 
-    ``schema`` is the DDL of the aggregate's columns (keys and values). An
-    empty changelog (no batch yet) gives no rows.
+    ``schema`` is the DDL of the aggregate's columns (keys and values). The
+    newest snapshot (see :func:`snapshot_totals`) stands in for all batches
+    it covers, so only later batch folders are read (partition pruning on
+    ``batch_id``). An empty changelog (no batch yet) gives no rows.
+    """
+    return _totals(spark, sink, keys, schema)
+
+
+def snapshot_totals(spark: SparkSession, sink: str, keys: list[str], schema: str) -> int | None:
+    """Fold the changelog into a snapshot of the current totals.
+
+    Writes ``<sink>_snapshots/upto=<n>`` for the newest complete batch n;
+    later reads start from it. Safe to run from a maintenance job while the
+    stream runs: micro-batches are written one after another, so only the
+    newest batch folder can be incomplete, and it is left out until its
+    ``_SUCCESS`` marker exists. Old batch folders and snapshots stay in
+    place; removing them is the operator's retention policy. Returns n, or
+    None when there is nothing new to fold.
     """
     if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
+        return None
     log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(sink)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
-    return latest.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in values])
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    if not path_exists(spark, f"{sink.rstrip('/')}/batch_id={newest}/_SUCCESS"):
+        newest -= 1
+    previous = _newest_snapshot(spark, sink)
+    if newest < 0 or (previous is not None and newest <= previous):
+        return None
+    _totals(spark, sink, keys, schema, upto=newest).write.mode("errorifexists").parquet(
+        f"{_snapshots(sink)}/upto={newest}"
+    )
+    return newest
 
 
 def start_request_table(
