@@ -56,29 +56,43 @@ def extract_field(df: DataFrame, field: str, column: str = "line", keep: list[st
     return parse_access_log(df, column, keep).select(*(keep or []), field)
 
 
-def malformed_lines(df: DataFrame, column: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """Non-blank lines whose host, timestamp, path or status is unreadable.
-
-    ``bad_fields`` names the unreadable fields in that order, comma-joined.
-    A missing size alone is not malformed. The raw line is kept so the rows
-    can be quarantined and replayed.
-    """
-    keep = keep or []
-    parsed = non_blank(df, column).select(
-        *[F.col(c) for c in keep],
-        F.col(column),
-        *request_columns(_line(df, column)),
-    )
-    flags = F.concat_ws(
+def bad_fields() -> Column:
+    """Comma-joined names of the unreadable fields among host, timestamp, path
+    and status, in that order; '' for a well-formed line. A missing size alone
+    is not malformed."""
+    return F.concat_ws(
         ",",
         F.when(F.col("host") == "", F.lit("host")),
         F.when(F.col("timestamp").isNull(), F.lit("timestamp")),
         F.when(F.col("path") == "", F.lit("path")),
         F.when(F.col("status").isNull(), F.lit("status")),
     )
+
+
+def annotated_lines(df: DataFrame, column: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Parsed non-blank lines with ``bad_fields`` and, for malformed lines only,
+    the raw ``line`` (NULL otherwise), ready to be stored and quarantined."""
+    keep = keep or []
+    parsed = non_blank(df, column).select(
+        *[F.col(c) for c in keep], F.col(column).alias("_raw"), *request_columns(_line(df, column))
+    )
+    flags = bad_fields()
+    return parsed.select(
+        *keep,
+        *REQUEST_COLUMNS,
+        flags.alias("bad_fields"),
+        F.when(flags != "", F.col("_raw")).alias("line"),
+    )
+
+
+def malformed_lines(df: DataFrame, column: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Non-blank lines whose host, timestamp, path or status is unreadable,
+    with the raw line and the names of the unreadable fields."""
+    keep = keep or []
     return (
-        parsed.select(*keep, column, flags.alias("bad_fields"))
+        annotated_lines(df, column, keep)
         .where(F.col("bad_fields") != "")
+        .select(*keep, "line", "bad_fields")
     )
 
 

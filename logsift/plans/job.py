@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators import reports as rep
-from logsift.operators.parse import parse_access_log, parse_lines
+from logsift.operators.parse import annotated_lines, parse_access_log, parse_lines
 from logsift.operators.partitioning import spread
 from logsift.operators.rollup import (
     HOST_SET,
@@ -116,6 +116,37 @@ def ingest_requests(spark: SparkSession, input_root: str, table_path: str) -> Da
     return spark.read.parquet(table_path)
 
 
+def ingest_with_quarantine(
+    spark: SparkSession,
+    lines: DataFrame,
+    out: str,
+    column: str = "line",
+    keep: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Store every non-blank line as a request row and quarantine the malformed ones.
+
+    One scan of the input: the request table ``<out>/requests`` gets every
+    parsed line, malformed or not, with ``bad_fields`` and (for malformed
+    lines only) the raw ``line``. The quarantine table ``<out>/quarantine``
+    is then written from the stored table's malformed rows, a filter pushed
+    into the Parquet scan. Fails if either table exists. Returns both tables.
+    """
+    keep = keep or []
+    table, quarantine = f"{out.rstrip('/')}/requests", f"{out.rstrip('/')}/quarantine"
+    for path in (table, quarantine):
+        if path_exists(spark, path):
+            raise FileExistsError(f"table already exists: {path}")
+    annotated_lines(lines, column, keep).write.mode("errorifexists").parquet(table)
+    stored = spark.read.parquet(table)
+    (
+        stored.where(F.col("bad_fields") != "")
+        .select(*keep, "line", "bad_fields")
+        .write.mode("errorifexists")
+        .parquet(quarantine)
+    )
+    return stored, spark.read.parquet(quarantine)
+
+
 def dashboard(bundle: dict[str, DataFrame], k: int = rep.DEFAULT_TOP_K) -> DataFrame:
     """The dashboard's data from a bundle read back from its files.
 
@@ -164,6 +195,7 @@ __all__ = [
     "ReportRun",
     "dashboard",
     "ingest_requests",
+    "ingest_with_quarantine",
     "materialize",
     "parse_lines",
     "read_dashboard",

@@ -15,7 +15,9 @@ from logsift.operators import parse as prs
 from logsift.operators import reports as rep
 from logsift.operators import servers as srv
 from logsift.operators.partitioning import spread
+from logsift.plans.job import ingest_with_quarantine
 from logsift.plans.tables import access_lines, log_files
+from logsift.sources.storage import shared_scratch
 
 POSITION = ["log_file", "line_no"]
 
@@ -56,10 +58,11 @@ def extract_content_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Non-blank lines with an unreadable host, time, path or status."""
-    return prs.malformed_lines(_lines(spark, root), keep=POSITION).select(
-        "log_file", "line_no", "line", "bad_fields"
-    )
+    """Quarantine: store the parsed lines and, in their own table, the non-blank
+    lines with an unreadable host, time, path or status; returns the quarantine."""
+    out = shared_scratch(spark, "quarantine")
+    _, quarantine = ingest_with_quarantine(spark, _lines(spark, root), out, keep=POSITION)
+    return quarantine.select("log_file", "line_no", "line", "bad_fields")
 
 
 def parse_failure_counts(spark: SparkSession, root: str) -> DataFrame:

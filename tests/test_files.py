@@ -117,3 +117,18 @@ def test_dashboard_from_files(spark, scratch):
     assert [p[1] for p in sorted(panels["summary"])] == [
         "Average_content_size", "Max_package_size", "Min_package_size", "num_unique_hosts"]
     assert sum(p[2] for p in panels["status_by_frequency"]) == len(LINES) - 2
+
+
+def test_quarantine_keeps_every_line_in_the_request_table(spark, scratch):
+    from logsift.plans.job import ingest_with_quarantine
+
+    lines = spark.createDataFrame([(i, r[0]) for i, r in enumerate(EDGE_LINES)], "line_no int, line string")
+    stored, quarantine = ingest_with_quarantine(spark, lines, f"{scratch}/q", keep=["line_no"])
+    assert stored.count() == len(EDGE_LINES) - 2
+    bad = {r["line_no"]: r["bad_fields"] for r in quarantine.collect()}
+    for i, r in enumerate(EDGE_LINES[:-2]):
+        flags = [n for n, v in zip(["host", "timestamp", "path", "status"], [r[1] == "", r[2] is None, r[3] == "", r[4] is None]) if v]
+        assert bad.get(i, "") == ",".join(flags), r[0]
+    assert {r["line"] for r in quarantine.collect()} == {EDGE_LINES[i][0] for i in bad}
+    with pytest.raises(FileExistsError):
+        ingest_with_quarantine(spark, lines, f"{scratch}/q", keep=["line_no"])
