@@ -1,12 +1,13 @@
 """Health of the log feed: lines written late and lines delivered twice.
 
 Both reports key their work on (log_file, line_no) or on the line itself,
-never on the file alone, so one enormous file spreads over many tasks.
+never on the file alone, so one enormous file spreads over many tasks, and
+both fold repeated copies by partial aggregation before any shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.fields import is_blank, timestamp_of
@@ -19,27 +20,37 @@ def late_lines_per_file(lines: DataFrame, files: DataFrame, column: str = "line"
     A line is late when its wall-clock stamp is earlier than the stamp of
     line ``line_no - 1`` of the same file (both readable). Redelivered
     copies count each time. ``max_late_seconds`` is the largest gap, NULL
-    when no line is late. The predecessor is found by an equi-join on
-    (log_file, line_no), which spreads evenly however large a file is.
+    when no line is late.
+
+    One scan: every line is emitted twice, as itself at ``line_no`` and as
+    the predecessor of ``line_no + 1``. Copies fold into counts by partial
+    aggregation on (log_file, line_no, role, stamp), so even a line delivered
+    millions of times is one row before the shuffle, and the predecessor's
+    stamp is found by a window over each (log_file, line_no) group, a row or
+    two. Nothing is keyed on the file alone.
     """
-    stamped = lines.where(~is_blank(F.col(column))).select(
-        "log_file", "line_no", timestamp_of(F.col(column)).alias("ts")
+    ts = timestamp_of(F.col(column))
+    roles = F.explode(
+        F.array(
+            F.struct(F.col("line_no").alias("at"), F.lit(True).alias("own"), ts.alias("ts")),
+            F.struct((F.col("line_no") + 1).alias("at"), F.lit(False).alias("own"), ts.alias("ts")),
+        )
     )
-    previous = (
-        stamped.where(F.col("ts").isNotNull())
-        .groupBy("log_file", (F.col("line_no") + 1).alias("line_no"))
-        .agg(F.max("ts").alias("prev_ts"))
+    emitted = lines.where(~is_blank(F.col(column))).select("log_file", roles.alias("r")).select(
+        "log_file", "r.at", "r.own", "r.ts"
     )
-    gaps = stamped.join(previous, ["log_file", "line_no"], "left").select(
-        "log_file",
-        F.when(
-            F.col("ts") < F.col("prev_ts"), wall_seconds(F.col("prev_ts")) - wall_seconds(F.col("ts"))
-        ).alias("late"),
+    counts = (
+        emitted.where(F.col("own") | F.col("ts").isNotNull())
+        .groupBy("log_file", "at", "own", "ts")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_file = gaps.groupBy("log_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("late").alias("late_lines"),
-        F.max("late").alias("max_late_seconds"),
+    prev_ts = F.max(F.when(~F.col("own"), F.col("ts"))).over(Window.partitionBy("log_file", "at"))
+    own = counts.withColumn("prev_ts", prev_ts).where(F.col("own"))
+    late = F.when(F.col("ts") < F.col("prev_ts"), wall_seconds(F.col("prev_ts")) - wall_seconds(F.col("ts")))
+    per_file = own.groupBy("log_file").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(late.isNotNull(), F.col("n"))).alias("late_lines"),
+        F.max(late).alias("max_late_seconds"),
     )
     return files.select("log_file", "server").join(per_file, "log_file", "left").select(
         "log_file",
