@@ -14,7 +14,8 @@ frequentPath       path STRING, count BIGINT (count descending)              ^
 
 Files are written with RFC-4180 quoting (a quote inside a value is doubled),
 so backslashes, quotes, separators and non-ASCII text in paths survive a round
-trip; whitespace is never trimmed. Empty strings come back from Spark's CSV
+trip; whitespace is never trimmed. Reports are read with ``multiLine`` so a
+quoted value may hold CR or LF. Empty strings come back from Spark's CSV
 reader as NULL, so the string key columns are restored to ''.
 """
 
@@ -34,7 +35,7 @@ HOSTS = "frequentHosts"
 PATHS = "frequentPath"
 REPORTS = [STATS, STATUS, HOSTS, PATHS]
 
-# Per report: column schema, separator, and the string column that is never NULL.
+# Per report: its column schema, its separator, and its string key (never NULL).
 REPORT_SCHEMAS = {
     STATS: "Average DOUBLE, Max BIGINT, Min BIGINT, unique_host BIGINT",
     STATUS: "status INT, count BIGINT",
@@ -83,6 +84,7 @@ def read_report(spark: SparkSession, path: str, report: str) -> DataFrame:
         raise FileNotFoundError(f"report {report!r} is missing at {path}")
     df = (
         spark.read.options(**_csv_options(REPORT_SEPARATORS[report]))
+        .option("multiLine", "true")
         .schema(REPORT_SCHEMAS[report])
         .csv(path)
     )
