@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """``df`` repartitioned over ``slots`` tasks if it has fewer partitions."""
+    """``df`` repartitioned over ``slots`` tasks if it has fewer partitions.
+
+    Apply it to a scan (optionally filtered or projected), before any
+    shuffle: counting partitions plans ``df`` but runs nothing only while
+    the plan has no exchange.
+    """
     slots = slots or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df

@@ -26,7 +26,7 @@ SUMMARY_LABELS = {
 }
 
 
-def _check_threshold(min_count: int) -> None:
+def check_threshold(min_count: int) -> None:
     if min_count is None or min_count < 0:
         raise ValueError(f"threshold must be zero or positive, got {min_count}")
 
@@ -47,7 +47,7 @@ def is_error(status: Column) -> Column:
 
 def count_by(df: DataFrame, key: str, min_count: int = 0) -> DataFrame:
     """Rows per exact key value with an inclusive minimum count."""
-    _check_threshold(min_count)
+    check_threshold(min_count)
     grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     return grouped.where(F.col("count") >= min_count) if min_count > 0 else grouped
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from logsift.operators.reports import (
     DEFAULT_HOST_THRESHOLD,
     DEFAULT_PATH_THRESHOLD,
-    _check_threshold,
+    check_threshold,
 )
 
 # grouping_id() bit order follows the grouping columns (host, path, status):
@@ -59,7 +59,7 @@ def compact_rollup(rollup: DataFrame, path_threshold: int = DEFAULT_PATH_THRESHO
     gives the exact number of distinct hosts. A filter on the aggregate
     output, so the input is still scanned once.
     """
-    _check_threshold(path_threshold)
+    check_threshold(path_threshold)
     grouping = F.col("grouping")
     return rollup.where((grouping != PATH_SET) | (F.col("count") >= path_threshold))
 
@@ -79,7 +79,7 @@ def rollup_status_counts(rollup: DataFrame) -> DataFrame:
 
 def rollup_frequent(rollup: DataFrame, key: str, min_count: int) -> DataFrame:
     """key, count with count >= min_count, in report order (count descending)."""
-    _check_threshold(min_count)
+    check_threshold(min_count)
     grouping = HOST_SET if key == "host" else PATH_SET
     return (
         _set(rollup, grouping)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.operators.reports import DEFAULT_HOST_THRESHOLD, DEFAULT_PATH_THRESHOLD, _check_threshold
+from logsift.operators.reports import DEFAULT_HOST_THRESHOLD, DEFAULT_PATH_THRESHOLD, check_threshold
 from logsift.operators.rollup import compact_rollup, rollup_reports
 from logsift.sources import bundle as bnd
 from logsift.sources.storage import materialize, path_exists
@@ -23,13 +23,13 @@ def current_status_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def current_frequent_paths(spark: SparkSession, sink: str, min_count: int = DEFAULT_PATH_THRESHOLD) -> DataFrame:
-    _check_threshold(min_count)
+    check_threshold(min_count)
     totals = run.latest_totals(spark, sink, ["path"], run.PATH_SCHEMA)
     return totals.where(F.col("count") >= min_count)
 
 
 def current_frequent_hosts(spark: SparkSession, sink: str, min_count: int = DEFAULT_HOST_THRESHOLD) -> DataFrame:
-    _check_threshold(min_count)
+    check_threshold(min_count)
     totals = run.latest_totals(spark, sink, ["host"], run.HOST_SCHEMA)
     return totals.where(F.col("count") >= min_count).select("host", "count")
 
