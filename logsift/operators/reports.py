@@ -27,6 +27,7 @@ SUMMARY_LABELS = {
 
 
 def check_threshold(min_count: int) -> None:
+    """Frequency thresholds are inclusive counts: zero keeps every group, negative is an error."""
     if min_count is None or min_count < 0:
         raise ValueError(f"threshold must be zero or positive, got {min_count}")
 
@@ -135,16 +136,17 @@ def ranked(df: DataFrame, key: str, k: int | None) -> DataFrame:
 
     ``orderBy().limit(k)`` plans as a TakeOrderedAndProject: each task keeps
     its own k best rows, so only k rows per task reach the final merge.
-    The position is numbered over those at most k rows.
+    The position is numbered over those at most k rows. ``k=None`` ranks
+    every row in one window partition, which is meant for small inputs such
+    as the status histogram.
     """
     order = [F.desc("count"), F.asc_nulls_first(key)]
-    top = df.orderBy(*order)
     if k is not None:
         if k < 0:
             raise ValueError(f"k must be zero or positive, got {k}")
-        top = top.limit(k)
+        df = df.orderBy(*order).limit(k)
     position = F.row_number().over(Window.orderBy(*order)).cast("int")
-    return top.select(position.alias("position"), key, "count")
+    return df.select(position.alias("position"), key, "count")
 
 
 def top_hosts(df: DataFrame, k: int = DEFAULT_TOP_K, min_count: int = DEFAULT_HOST_THRESHOLD) -> DataFrame:
