@@ -132,3 +132,13 @@ def test_quarantine_keeps_every_line_in_the_request_table(spark, scratch):
     assert {r["line"] for r in quarantine.collect()} == {EDGE_LINES[i][0] for i in bad}
     with pytest.raises(FileExistsError):
         ingest_with_quarantine(spark, lines, f"{scratch}/q", keep=["line_no"])
+
+
+def test_command_line_job(spark, scratch, capsys):
+    from logsift.__main__ import main
+
+    root = _log_folder(f"{scratch}/logs")
+    assert main([root, f"{scratch}/out", "--run-id", "cli", "--host-threshold", "0"]) == 0
+    out = capsys.readouterr().out
+    assert f"non-blank log lines: {len(LINES) - 2}" in out
+    assert os.path.isdir(f"{scratch}/out/cli/frequentPath")
