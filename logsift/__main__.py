@@ -1,6 +1,6 @@
 """Command line for the report job.
 
-    spark-submit --py-files logsift.zip -m logsift <input_folder> <output_folder> [--run-id ID]
+    spark-submit --py-files logsift.zip logsift/__main__.py <input_folder> <output_folder> [--run-id ID]
     python -m logsift <input_folder> <output_folder> [--run-id ID]
 
 Reads every plain or gzip log file under the input folder, prints the line
