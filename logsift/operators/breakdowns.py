@@ -14,10 +14,6 @@ from logsift.functions.fields import WS
 from logsift.operators.reports import DEFAULT_TOP_K, is_error
 from logsift.operators.timeseries import hour_of
 
-# Rank candidates are first kept per (group, bucket of the key); this many
-# buckets per group bound the rows any single ranking task sees.
-RANK_BUCKETS = 64
-
 
 def method_of(path) -> F.Column:
     """The request method: the upper-case word that starts the path, '' if none."""
@@ -51,26 +47,18 @@ def status_share_by_hour(df: DataFrame) -> DataFrame:
 def top_k_per_group(counts: DataFrame, group: str, key: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The k highest ``count`` rows per ``group``, ties by ``key`` ascending, exactly.
 
-    A group may hold millions of keys (one server's distinct paths). Ranking
-    it in one window partition would put them all in one task, so each group
-    is first split into hash buckets of its key: the top k of every bucket
-    are the only candidates, and the final ranking sees at most
-    ``k * RANK_BUCKETS`` rows per group. Every key lives in exactly one
-    bucket, so the result is the exact top k.
+    A group may hold millions of keys (one server's distinct paths). The
+    filter on ``row_number() <= k`` lets Spark plan a partial
+    ``WindowGroupLimit`` before the shuffle: every task keeps only its own k
+    best rows per group, so the task ranking a group receives at most k rows
+    from each upstream task, never the whole group.
     """
     if k <= 0:
         raise ValueError(f"k must be positive, got {k}")
     order = [F.desc("count"), F.asc(key)]
-    bucket = F.pmod(F.xxhash64(key), F.lit(RANK_BUCKETS))
-    candidates = (
-        counts.withColumn("_bucket", bucket)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order)))
-        .where(F.col("_rank") <= k)
-        .drop("_bucket", "_rank")
-    )
     position = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int")
     return (
-        candidates.withColumn("position", position)
+        counts.withColumn("position", position)
         .where(F.col("position") <= k)
         .select(group, "position", key, "count")
     )

@@ -67,3 +67,9 @@ def test_method_counts_and_hour_shares(spark):
     shares = {(r["hour"], r["status"]): r["share"] for r in brk.status_share_by_hour(df).collect()}
     hour = dt.datetime(2024, 3, 5, 10)
     assert shares == {(hour, 200): 1 / 3, (hour, 404): 2 / 3, (None, None): 1.0}
+
+
+def test_top_k_limits_each_task_before_the_shuffle(spark):
+    df = spark.createDataFrame([("s", f"/p{i}", i) for i in range(50)], "server string, path string, count bigint")
+    plan = brk.top_k_per_group(df, "server", "path", 3)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
