@@ -29,16 +29,16 @@ def late_lines_per_file(lines: DataFrame, files: DataFrame, column: str = "line"
     stamp is found by a window over each (log_file, line_no) group, a row or
     two. Nothing is keyed on the file alone.
     """
-    ts = timestamp_of(F.col(column))
+    stamped = lines.where(~is_blank(F.col(column))).select(
+        "log_file", "line_no", timestamp_of(F.col(column)).alias("ts")
+    )
     roles = F.explode(
         F.array(
-            F.struct(F.col("line_no").alias("at"), F.lit(True).alias("own"), ts.alias("ts")),
-            F.struct((F.col("line_no") + 1).alias("at"), F.lit(False).alias("own"), ts.alias("ts")),
+            F.struct(F.col("line_no").alias("at"), F.lit(True).alias("own"), F.col("ts")),
+            F.struct((F.col("line_no") + 1).alias("at"), F.lit(False).alias("own"), F.col("ts")),
         )
     )
-    emitted = lines.where(~is_blank(F.col(column))).select("log_file", roles.alias("r")).select(
-        "log_file", "r.at", "r.own", "r.ts"
-    )
+    emitted = stamped.select("log_file", roles.alias("r")).select("log_file", "r.at", "r.own", "r.ts")
     counts = (
         emitted.where(F.col("own") | F.col("ts").isNotNull())
         .groupBy("log_file", "at", "own", "ts")
