@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from logsift.operators.parse import parse_access_log
 from tests.edge_lines import EDGE_LINES

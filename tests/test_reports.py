@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from logsift.operators import reports as rep
 from logsift.operators import timeseries as ts
