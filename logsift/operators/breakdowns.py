@@ -44,6 +44,46 @@ def status_share_by_hour(df: DataFrame) -> DataFrame:
     return counts.select("hour", "status", "count", (F.col("count") / hour_total).alias("share"))
 
 
+def status_class_counts(df: DataFrame) -> DataFrame:
+    """Requests per status class ('2xx', '3xx', ...); NULL status is the NULL class."""
+    status_class = F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx"))
+    return (
+        df.select(status_class.alias("status_class"))
+        .groupBy("status_class")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
+def hourly_bytes(df: DataFrame) -> DataFrame:
+    """Per wall-clock hour (NULL hour included): requests and bytes served
+    (the sum of known sizes, 0 when none is known)."""
+    return (
+        df.select(hour_of(F.col("timestamp")).alias("hour"), "content_size")
+        .groupBy("hour")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.coalesce(F.sum("content_size"), F.lit(0)).cast("bigint").alias("bytes"),
+        )
+    )
+
+
+def top_bandwidth_paths(df: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The k paths that served the most bytes, ties by path; with their requests.
+
+    ``orderBy().limit(k)`` keeps k rows per task before the final merge.
+    """
+    if k <= 0:
+        raise ValueError(f"k must be positive, got {k}")
+    per_path = df.groupBy("path").agg(
+        F.coalesce(F.sum("content_size"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.count(F.lit(1)).alias("requests"),
+    )
+    order = [F.desc("bytes"), F.asc("path")]
+    top = per_path.orderBy(*order).limit(k)
+    position = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return top.select(position.alias("position"), "path", "bytes", "requests")
+
+
 def top_k_per_group(counts: DataFrame, group: str, key: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The k highest ``count`` rows per ``group``, ties by ``key`` ascending, exactly.
 

@@ -258,3 +258,20 @@ SELECT server, position, path, "count" FROM (
         FROM {_LINE_ERRORS} p LEFT JOIN log_files f ON p.log_file = f.log_file
         GROUP BY 1, 2))
 WHERE position <= 5"""
+
+STATUS_CLASS_COUNTS = """
+SELECT CAST(floor(status / 100) AS BIGINT) || 'xx' AS status_class, count(*) AS "count"
+FROM requests GROUP BY 1"""
+
+HOURLY_BYTES = """
+SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS requests,
+       CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes
+FROM requests GROUP BY 1"""
+
+TOP_BANDWIDTH_PATHS = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY bytes DESC, path ASC) AS INTEGER) AS position,
+         path, bytes, requests
+  FROM (SELECT path, CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes, count(*) AS requests
+        FROM requests GROUP BY path))
+WHERE position <= 5"""

@@ -150,3 +150,18 @@ def request_method_counts(spark: SparkSession, root: str) -> DataFrame:
 def status_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per wall-clock hour and status: count and share of the hour's requests."""
     return brk.status_share_by_hour(requests(spark, root))
+
+
+def status_class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per status class (2xx, 3xx, 4xx, 5xx, ...)."""
+    return brk.status_class_counts(requests(spark, root))
+
+
+def hourly_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and bytes served per wall-clock hour."""
+    return brk.hourly_bytes(requests(spark, root))
+
+
+def top_bandwidth_paths(spark: SparkSession, root: str, k: int = rep.DEFAULT_TOP_K) -> DataFrame:
+    """The five paths that served the most bytes."""
+    return brk.top_bandwidth_paths(requests(spark, root), k)
