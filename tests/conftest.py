@@ -30,6 +30,14 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+def table_folder(data_dir: str, name: str) -> str:
+    """A table folder under the test data folder; skips the test if it is absent."""
+    folder = os.path.join(data_dir, name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables at {folder}")
+    return folder
+
+
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from logsift.operators import reports as rep
 from logsift.operators.parse import parse_access_log, parse_lines
+from tests.conftest import table_folder
 from tests.scan_parser import parse
 
 FRAGMENTS = [
@@ -58,7 +59,7 @@ def test_counts_add_up_and_thresholds_only_remove(spark, lines, threshold):
 
 
 def test_every_odd_line_parses_like_the_scanning_parser(spark, data_dir):
-    df = spark.read.parquet(f"{data_dir}/odd/access_lines.parquet").select("line")
+    df = spark.read.parquet(f"{table_folder(data_dir, 'odd')}/access_lines.parquet").select("line")
     rows = parse_access_log(df, keep=["line"]).collect()
     mismatches = [r["line"] for r in rows if tuple(r)[1:] != parse(r["line"])]
     assert not mismatches, mismatches[:3]
