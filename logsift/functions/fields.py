@@ -41,8 +41,11 @@ PATH_PATTERN = rf'(?s)^[^"]*"([A-Z]+{WS}.*?){WS}+HTTP[^ \t\n\x0B\f\r"]*"'
 
 # Status and size: the earliest quote after the first one that is followed by
 # whitespace, exactly three digits and whitespace or the end of the line.
-# Group 1 is the status, group 2 the whitespace-separated token after it.
-STATUS_SIZE_PATTERN = rf'(?s)^[^"]*".*?"{WS}+([0-9]{{3}})(?={WS}|\z){WS}*({NON_WS}*)'
+# Group 1 is the tail after that quote: the whitespace, the status and the
+# whitespace-separated token after it (e.g. ' 200 1696'). One pass over the
+# line yields both fields; TAIL_PATTERN then splits the short tail.
+STATUS_SIZE_PATTERN = rf'(?s)^[^"]*".*?"({WS}+[0-9]{{3}}(?={WS}|\z){WS}*{NON_WS}*)'
+TAIL_PATTERN = rf"^{WS}+([0-9]{{3}}){WS}*({NON_WS}*)\z"
 
 # English month abbreviations in calendar order, compared in lower case.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -97,9 +100,14 @@ def path_of(line: Column) -> Column:
     return F.regexp_extract(line, PATH_PATTERN, 1)
 
 
+def status_tail_of(line: Column) -> Column:
+    """The status and the token after it, as written (e.g. ' 200 1696'), or ''."""
+    return F.regexp_extract(line, STATUS_SIZE_PATTERN, 1)
+
+
 def status_of(line: Column) -> Column:
     """HTTP status as INT, or NULL when no status can be read."""
-    return F.regexp_extract(line, STATUS_SIZE_PATTERN, 1).try_cast("int")
+    return F.regexp_extract(status_tail_of(line), TAIL_PATTERN, 1).try_cast("int")
 
 
 def content_size_of(line: Column) -> Column:
@@ -107,5 +115,5 @@ def content_size_of(line: Column) -> Column:
 
     NULL for '-', for a missing token or status, and for values beyond 64 bits.
     """
-    token = F.regexp_extract(line, STATUS_SIZE_PATTERN, 2)
+    token = F.regexp_extract(status_tail_of(line), TAIL_PATTERN, 2)
     return F.when(token.rlike(r"^[0-9]+$"), token.try_cast("bigint"))
