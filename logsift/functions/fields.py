@@ -43,9 +43,12 @@ PATH_PATTERN = rf'(?s)^[^"]*"([A-Z]+{WS}.*?){WS}+HTTP[^ \t\n\x0B\f\r"]*"'
 # whitespace, exactly three digits and whitespace or the end of the line.
 # Group 1 is the tail after that quote: the whitespace, the status and the
 # whitespace-separated token after it (e.g. ' 200 1696'). One pass over the
-# line yields both fields; TAIL_PATTERN then splits the short tail.
+# line yields both fields; the short tail is then cut without patterns.
 STATUS_SIZE_PATTERN = rf'(?s)^[^"]*".*?"({WS}+[0-9]{{3}}(?={WS}|\z){WS}*{NON_WS}*)'
-TAIL_PATTERN = rf"^{WS}+([0-9]{{3}}){WS}*({NON_WS}*)\z"
+
+# The same six whitespace characters as a plain set, for trimming.
+WS_CHARS = " \t\n\x0b\f\r"
+DIGITS = "0123456789"
 
 # English month abbreviations in calendar order, compared in lower case.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -105,9 +108,18 @@ def status_tail_of(line: Column) -> Column:
     return F.regexp_extract(line, STATUS_SIZE_PATTERN, 1)
 
 
+def _tail_fields(line: Column) -> tuple[Column, Column]:
+    """(status text, size token) of a line: the tail without its leading
+    whitespace starts with the three status digits, and what follows them,
+    without its whitespace, is the size token."""
+    tail = F.ltrim(status_tail_of(line), F.lit(WS_CHARS))
+    return F.substring(tail, 1, 3), F.ltrim(F.substring(tail, 4, 1 << 30), F.lit(WS_CHARS))
+
+
 def status_of(line: Column) -> Column:
     """HTTP status as INT, or NULL when no status can be read."""
-    return F.regexp_extract(status_tail_of(line), TAIL_PATTERN, 1).try_cast("int")
+    status, _ = _tail_fields(line)
+    return status.try_cast("int")
 
 
 def content_size_of(line: Column) -> Column:
@@ -115,5 +127,6 @@ def content_size_of(line: Column) -> Column:
 
     NULL for '-', for a missing token or status, and for values beyond 64 bits.
     """
-    token = F.regexp_extract(status_tail_of(line), TAIL_PATTERN, 2)
-    return F.when(token.rlike(r"^[0-9]+$"), token.try_cast("bigint"))
+    _, token = _tail_fields(line)
+    all_digits = (token != "") & (F.translate(token, DIGITS, "") == "")
+    return F.when(all_digits, token.try_cast("bigint"))
