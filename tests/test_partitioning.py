@@ -1,0 +1,22 @@
+"""Spreading under-split scans (made-up rows)."""
+
+from pyspark.sql import functions as F
+
+from logsift.operators.partitioning import spread
+
+
+def test_spread_is_a_no_op_when_splits_suffice(spark):
+    df = spark.range(1000).repartition(16)
+    assert spread(df, slots=8) is df
+
+
+def test_spread_keeps_filters_after_the_exchange(spark, tmp_path):
+    path = f"{tmp_path}/t"
+    spark.range(1000).coalesce(1).write.parquet(path)
+    df = spread(spark.read.parquet(path), slots=8)
+    assert df.rdd.getNumPartitions() == 8
+    filtered = df.where(F.col("id") % 7 == 0)
+    plan = filtered._jdf.queryExecution().executedPlan().toString()
+    scan_line = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "PushedFilters: []" in scan_line
+    assert filtered.count() == len([i for i in range(1000) if i % 7 == 0])
