@@ -42,6 +42,19 @@ def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return reader.parquet(folder)
 
 
+def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw lines from plain or gzip text files landing under ``folder``.
+
+    Columns ``log_file`` (the file's full path) and ``line``. Text files carry
+    no line numbers, so this feeds the running reports, not the request table.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.text(folder)
+    return raw.select(F.col("_metadata.file_path").alias("log_file"), F.col("value").alias("line"))
+
+
 def _size_partials() -> list:
     size = F.col("content_size")
     return [
