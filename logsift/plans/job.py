@@ -66,8 +66,11 @@ def report_requests(
 ) -> ReportRun:
     """Write the four-report bundle of a typed request table.
 
-    Refuses, before computing anything, to reuse an existing run folder.
+    Refuses, before computing anything, to reuse an existing run folder or
+    to take a negative threshold.
     """
+    rep.check_threshold(host_threshold)
+    rep.check_threshold(path_threshold)
     run_id = run_id or bnd.new_run_id()
     run_dir = f"{out.rstrip('/')}/{run_id}"
     if path_exists(spark, run_dir):
