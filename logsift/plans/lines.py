@@ -38,22 +38,27 @@ def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_host(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with its client host ('' when unreadable), blank lines included."""
     return prs.extract_field(_lines(spark, root), "host", keep=POSITION)
 
 
 def extract_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with its wall-clock request time (NULL when unreadable)."""
     return prs.extract_field(_lines(spark, root), "timestamp", keep=POSITION)
 
 
 def extract_path(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with its method-plus-target path ('' when unreadable)."""
     return prs.extract_field(_lines(spark, root), "path", keep=POSITION)
 
 
 def extract_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with its HTTP status (NULL when unreadable)."""
     return prs.extract_field(_lines(spark, root), "status", keep=POSITION)
 
 
 def extract_content_size(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with its response size in bytes (NULL for '-' or missing)."""
     return prs.extract_field(_lines(spark, root), "content_size", keep=POSITION)
 
 
@@ -66,36 +71,44 @@ def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_failure_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per field, how many non-blank lines leave it unread."""
     return prs.parse_failure_counts(_lines(spark, root, ("line",)))
 
 
 def line_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of non-blank lines."""
     return prs.line_count(_lines(spark, root, ("line",)))
 
 
 def parsed_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of parsed request rows (equal to the non-blank lines)."""
     return prs.parsed_count(_lines(spark, root, ("line",)))
 
 
 def line_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Status histogram of the non-blank lines."""
     return rep.status_counts(_parsed(spark, root))
 
 
 def line_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Size Average, Max, Min and distinct hosts of the non-blank lines."""
     return rep.traffic_summary(_parsed(spark, root))
 
 
 def line_frequent_hosts(spark: SparkSession, root: str, min_count: int = rep.DEFAULT_HOST_THRESHOLD) -> DataFrame:
+    """Hosts with at least five non-blank lines."""
     return rep.frequent_hosts(_parsed(spark, root), min_count)
 
 
 def line_frequent_paths(spark: SparkSession, root: str, min_count: int = rep.DEFAULT_PATH_THRESHOLD) -> DataFrame:
+    """Paths requested at least 100 times."""
     return rep.frequent_paths(_parsed(spark, root), min_count)
 
 
 def line_frequent_error_paths(
     spark: SparkSession, root: str, min_count: int = rep.DEFAULT_PATH_THRESHOLD
 ) -> DataFrame:
+    """Paths answered with a non-200 status at least 100 times."""
     return rep.frequent_error_paths(_parsed(spark, root), min_count)
 
 
@@ -106,14 +119,17 @@ def line_status_filter(spark: SparkSession, root: str, code: int = rep.DEFAULT_S
 
 
 def per_file_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Non-blank and blank lines per listed log file."""
     return srv.per_file_line_counts(_lines(spark, root, ("log_file", "line")), log_files(spark, root))
 
 
 def per_server_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Status histogram per web server."""
     return srv.per_server_status_counts(_lines(spark, root, ("log_file", "line")), log_files(spark, root))
 
 
 def per_server_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, size statistics and distinct hosts per web server."""
     return srv.per_server_traffic_summary(_lines(spark, root, ("log_file", "line")), log_files(spark, root))
 
 

@@ -19,16 +19,19 @@ from logsift.streaming import running as run
 
 
 def current_status_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Lines per status so far (NULL status as a group)."""
     return run.latest_totals(spark, sink, ["status"], run.STATUS_SCHEMA)
 
 
 def current_frequent_paths(spark: SparkSession, sink: str, min_count: int = DEFAULT_PATH_THRESHOLD) -> DataFrame:
+    """Paths with at least ``min_count`` lines so far."""
     check_threshold(min_count)
     totals = run.latest_totals(spark, sink, ["path"], run.PATH_SCHEMA)
     return totals.where(F.col("count") >= min_count)
 
 
 def current_frequent_hosts(spark: SparkSession, sink: str, min_count: int = DEFAULT_HOST_THRESHOLD) -> DataFrame:
+    """Hosts with at least ``min_count`` lines so far."""
     check_threshold(min_count)
     totals = run.latest_totals(spark, sink, ["host"], run.HOST_SCHEMA)
     return totals.where(F.col("count") >= min_count).select("host", "count")
@@ -47,10 +50,12 @@ def current_traffic_summary(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def current_hourly_status_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Lines per (one-hour event-time window, status) so far."""
     return run.latest_totals(spark, sink, ["window_start", "status"], run.HOURLY_SCHEMA)
 
 
 def current_rollup(spark: SparkSession, sink: str) -> DataFrame:
+    """The report rollup so far: host, path and status groups with size partials."""
     return run.latest_totals(spark, sink, run.ROLLUP_KEYS, run.ROLLUP_SCHEMA)
 
 
