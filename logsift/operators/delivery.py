@@ -65,9 +65,16 @@ def redelivered_lines_per_file(lines: DataFrame, files: DataFrame, column: str =
     """Per listed log file: delivered rows, distinct (line_no, text) lines, and extra copies.
 
     Blank lines count like any other delivery. Copies are found by grouping
-    on (log_file, line_no, text), which no file can skew.
+    on (log_file, line_no, fingerprint of the text), which no file can skew.
+    The fingerprint is two independent hashes of the text (xxHash64 and
+    Murmur3, 96 bits): shuffling 12 bytes instead of the whole line keeps the
+    shuffle small, and two different texts at the same file position would
+    have to collide in both hashes to be taken for copies.
     """
-    copies = lines.groupBy("log_file", "line_no", column).agg(F.count(F.lit(1)).alias("n"))
+    text = F.col(column)
+    copies = lines.groupBy(
+        "log_file", "line_no", F.xxhash64(text).alias("h64"), F.hash(text).alias("h32")
+    ).agg(F.count(F.lit(1)).alias("n"))
     per_file = copies.groupBy("log_file").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_lines"),
