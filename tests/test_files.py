@@ -142,3 +142,11 @@ def test_command_line_job(spark, scratch, capsys):
     out = capsys.readouterr().out
     assert f"non-blank log lines: {len(LINES) - 2}" in out
     assert os.path.isdir(f"{scratch}/out/cli/frequentPath")
+
+
+def test_glob_roots_name_files_from_their_base(spark, scratch):
+    from logsift.sources.logs import read_log_text
+
+    root = _log_folder(f"{scratch}/logs")
+    names = {r["log_file"] for r in read_log_text(spark, f"{root}/web-*").select("log_file").distinct().collect()}
+    assert names == {"web-01/access.log.1", "web-01/access.log.2"}
