@@ -9,13 +9,21 @@ run-stamped CSV bundle; streaming jobs keep the same reports current.
 """
 
 from logsift.operators.parse import parse_access_log, parse_lines
-from logsift.plans.job import dashboard, ingest_requests, read_dashboard, report_requests, run_reports
+from logsift.plans.job import (
+    dashboard,
+    ingest_requests,
+    ingest_with_quarantine,
+    read_dashboard,
+    report_requests,
+    run_reports,
+)
 from logsift.sources.bundle import read_bundle, write_bundle
 from logsift.sources.logs import read_log_lines
 
 __all__ = [
     "dashboard",
     "ingest_requests",
+    "ingest_with_quarantine",
     "parse_access_log",
     "parse_lines",
     "read_bundle",
