@@ -140,3 +140,11 @@ def test_compacted_rollup_keeps_every_report(spark):
     for name in full:
         assert _rows(compacted[name]) == _rows(full[name]), name
     assert compacted_rollup.where("grouping = 5").count() == 2
+
+
+def test_top_paths_keep_k_rows_per_task(spark):
+    rows = [("h", None, f"GET /{i % 7}", 200, 1) for i in range(700)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    plan = rep.top_paths(df, k=3)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert [r["position"] for r in rep.top_paths(df, k=3).collect()] == [1, 2, 3]
