@@ -150,3 +150,17 @@ def test_glob_roots_name_files_from_their_base(spark, scratch):
     root = _log_folder(f"{scratch}/logs")
     names = {r["log_file"] for r in read_log_text(spark, f"{root}/web-*").select("log_file").distinct().collect()}
     assert names == {"web-01/access.log.1", "web-01/access.log.2"}
+
+
+def test_report_job_on_an_empty_table(spark, scratch):
+    from logsift.plans.job import report_requests
+
+    empty = spark.createDataFrame([], "host string, timestamp timestamp_ntz, path string, status int, content_size bigint")
+    run = report_requests(spark, empty, f"{scratch}/out", run_id="empty")
+    assert run.lines == 0
+    back = bnd.read_bundle(spark, f"{scratch}/out", "empty")
+    assert [tuple(r) for r in back["stats"].collect()] == [(None, None, None, 0)]
+    for name in ["httpStatusStats", "frequentHosts", "frequentPath"]:
+        assert back[name].count() == 0
+        with open(glob.glob(f"{scratch}/out/empty/{name}/part-*.csv")[0]) as f:
+            assert len(f.read().splitlines()) == 1
