@@ -4,8 +4,10 @@ Parsing log lines is CPU-bound (regular expressions per line), so a scan that
 yields fewer input splits than the cluster has task slots leaves cores idle:
 a small Parquet file with two row groups, or a handful of unsplittable gzip
 files, is read by two tasks. ``spread`` redistributes such a scan round-robin
-over all slots. On large inputs, where splits far outnumber slots, it returns
-the DataFrame unchanged and adds no shuffle.
+over all slots. It only does so when the scan would keep fewer than half the
+slots busy: moving every line through a shuffle pays off when most cores
+would otherwise idle, not to fill the last few. On large inputs, where splits
+far outnumber slots, it returns the DataFrame unchanged and adds no shuffle.
 
 When it does spread, the row work has to stay on the spread side: Catalyst
 would otherwise push a later filter (say, "lines whose status is unreadable",
@@ -21,13 +23,13 @@ from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """``df`` repartitioned over ``slots`` tasks if it has fewer partitions.
+    """``df`` repartitioned over ``slots`` tasks if it has fewer than half as many partitions.
 
     Apply it to a scan (optionally filtered or projected), before any
     shuffle: counting partitions plans ``df`` but runs nothing only while
     the plan has no exchange.
     """
     slots = slots or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if 2 * df.rdd.getNumPartitions() >= slots:
         return df
     return df.repartition(slots).where(F.spark_partition_id() >= 0)

@@ -20,3 +20,8 @@ def test_spread_keeps_filters_after_the_exchange(spark, tmp_path):
     scan_line = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "PushedFilters: []" in scan_line
     assert filtered.count() == len([i for i in range(1000) if i % 7 == 0])
+
+
+def test_spread_leaves_half_busy_scans_alone(spark):
+    df = spark.range(1000).repartition(4)
+    assert spread(df, slots=8) is df
