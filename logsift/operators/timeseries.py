@@ -77,3 +77,42 @@ def daily_traffic_summary(df: DataFrame) -> DataFrame:
             F.count_distinct("host").alias("unique_host"),
         )
     )
+
+
+# A client's visit ends after this many seconds without a request.
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def daily_sessions(df: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Client sessions started per calendar day, and the hosts that started them.
+
+    A host's request starts a session when the host's previous request is
+    more than ``gap_seconds`` earlier (or there is none); rows with a NULL
+    time are left out. The day is the start request's wall-clock date.
+
+    Exact without ordering a host's requests: times are cut into slots of
+    ``gap_seconds``. Two requests in one slot are closer than the gap, so
+    only a slot's first request can start a session, and it does exactly
+    when the previous slot's last request is more than the gap before it
+    (an empty previous slot means the gap is larger still). So the plan is
+    one aggregate per (host, slot) and an equi-join on (host, slot); a host
+    sending a third of all requests is spread over its slots and folded by
+    partial aggregation, never sorted in one task.
+    """
+    if gap_seconds <= 0:
+        raise ValueError(f"gap must be positive, got {gap_seconds}")
+    t = wall_seconds(F.col("timestamp"))
+    slots = (
+        df.where(F.col("timestamp").isNotNull())
+        .select("host", "timestamp", t.alias("t"), F.floor(t / gap_seconds).alias("slot"))
+        .groupBy("host", "slot")
+        .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.min("timestamp").alias("first_ts"))
+    )
+    previous = slots.select("host", (F.col("slot") + 1).alias("slot"), F.col("last_t").alias("prev_t"))
+    starts = slots.join(previous, ["host", "slot"], "left").where(
+        F.col("prev_t").isNull() | (F.col("first_t") - F.col("prev_t") > gap_seconds)
+    )
+    return starts.groupBy(day_of(F.col("first_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("host").alias("hosts"),
+    )

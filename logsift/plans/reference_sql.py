@@ -275,3 +275,10 @@ SELECT * FROM (
   FROM (SELECT path, CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes, count(*) AS requests
         FROM requests GROUP BY path))
 WHERE position <= 5"""
+
+DAILY_SESSIONS = """
+WITH r AS (SELECT host, "timestamp" AS ts FROM requests WHERE "timestamp" IS NOT NULL),
+g AS (SELECT host, ts, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS prev FROM r)
+SELECT CAST(ts AS DATE) AS day, count(*) AS sessions, count(DISTINCT host) AS hosts
+FROM g WHERE prev IS NULL OR date_diff('second', prev, ts) > 1800
+GROUP BY 1"""

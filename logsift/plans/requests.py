@@ -165,3 +165,8 @@ def hourly_bytes(spark: SparkSession, root: str) -> DataFrame:
 def top_bandwidth_paths(spark: SparkSession, root: str, k: int = rep.DEFAULT_TOP_K) -> DataFrame:
     """The five paths that served the most bytes."""
     return brk.top_bandwidth_paths(requests(spark, root), k)
+
+
+def daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Client sessions (30 minutes without a request ends one) started per day."""
+    return ts.daily_sessions(requests(spark, root))

@@ -73,3 +73,33 @@ def test_top_k_limits_each_task_before_the_shuffle(spark):
     df = spark.createDataFrame([("s", f"/p{i}", i) for i in range(50)], "server string, path string, count bigint")
     plan = brk.top_k_per_group(df, "server", "path", 3)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_daily_sessions_equal_brute_force(spark):
+    from logsift.operators.timeseries import daily_sessions
+
+    rng = random.Random(11)
+    start = dt.datetime(2024, 3, 30, 22, 0)
+    rows = []
+    for host in ["a", "b", "", "crawler"]:
+        t = start
+        for _ in range(40 if host != "crawler" else 200):
+            t += dt.timedelta(seconds=rng.choice([0, 1, 600, 1799, 1800, 1801, 3600, 5400]))
+            rows.append((host, t, "GET /", 200, 1))
+    rows.append(("a", None, "GET /", 200, 1))
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    try:
+        df = spark.createDataFrame(rows, "host string, timestamp timestamp_ntz, path string, status int, content_size bigint")
+        got = sorted(map(tuple, daily_sessions(df).collect()))
+        plan = daily_sessions(df)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    starts = {}
+    for host in {r[0] for r in rows}:
+        times = sorted(r[1] for r in rows if r[0] == host and r[1] is not None)
+        for prev, cur_t in zip([None] + times[:-1], times):
+            if prev is None or (cur_t - prev).total_seconds() > 1800:
+                starts.setdefault(cur_t.date(), []).append(host)
+    want = sorted((day, len(hosts), len(set(hosts))) for day, hosts in starts.items())
+    assert got == want
+    assert "Window" not in plan
