@@ -28,12 +28,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-id", default=None, help="bundle folder name (default: analysis<Rome time>)")
     parser.add_argument("--host-threshold", type=int, default=DEFAULT_HOST_THRESHOLD)
     parser.add_argument("--path-threshold", type=int, default=DEFAULT_PATH_THRESHOLD)
+    parser.add_argument("--many-files", action="store_true", help="write each report as several ordered files")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("logsift-reports").getOrCreate()
     started = time.perf_counter()
     run = run_reports(
-        spark, args.input, args.output, args.run_id, args.host_threshold, args.path_threshold
+        spark, args.input, args.output, args.run_id, args.host_threshold, args.path_threshold,
+        single_file=not args.many_files,
     )
     print(f"non-blank log lines: {run.lines}")
     print(f"parsed request rows: {run.parsed}")

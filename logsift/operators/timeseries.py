@@ -9,7 +9,7 @@ watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.operators.reports import size_aggregates
@@ -94,8 +94,8 @@ def daily_sessions(df: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     ``gap_seconds``. Two requests in one slot are closer than the gap, so
     only a slot's first request can start a session, and it does exactly
     when the previous slot's last request is more than the gap before it
-    (an empty previous slot means the gap is larger still). So the plan is
-    one aggregate per (host, slot) and an equi-join on (host, slot); a host
+    (an empty previous slot means the gap is larger still). So each (host, slot)
+    aggregate is handed to its own slot and to the next, and grouped again; a host
     sending a third of all requests is spread over its slots and folded by
     partial aggregation, never sorted in one task.
     """
@@ -108,11 +108,55 @@ def daily_sessions(df: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
         .groupBy("host", "slot")
         .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.min("timestamp").alias("first_ts"))
     )
-    previous = slots.select("host", (F.col("slot") + 1).alias("slot"), F.col("last_t").alias("prev_t"))
-    starts = slots.join(previous, ["host", "slot"], "left").where(
-        F.col("prev_t").isNull() | (F.col("first_t") - F.col("prev_t") > gap_seconds)
+    both = slots.select("host", "slot", "first_t", "last_t", "first_ts", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
+    own = F.col("later") == 0
+    starts = (
+        both.groupBy("host", (F.col("slot") + F.col("later")).alias("slot"))
+        .agg(
+            F.max(F.when(own, F.col("first_t"))).alias("first_t"),
+            F.max(F.when(own, F.col("first_ts"))).alias("first_ts"),
+            F.max(F.when(~own, F.col("last_t"))).alias("prev_t"),
+        )
+        .where(F.col("first_t").isNotNull())
+        .where(F.col("prev_t").isNull() | (F.col("first_t") - F.col("prev_t") > gap_seconds))
     )
     return starts.groupBy(day_of(F.col("first_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("host").alias("hosts"),
     )
+
+
+def slow_growth_paths(df: DataFrame, k: int = 5) -> DataFrame:
+    """Per day, the ``k`` paths whose request count rose most since the day before.
+
+    A path without requests on a day counts 0 there; only rises above 0 are listed,
+    ties by path. The first day has no day before it and is left out. Daily counts
+    are handed to their own day and to the next, so one scan serves both.
+    """
+    daily = df.where(F.col("timestamp").isNotNull()).groupBy(day_of(F.col("timestamp")).alias("day"), "path").agg(F.count("*").alias("n"))
+    both = daily.select("day", "path", "n", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
+    changes = both.groupBy(F.date_add("day", F.col("later")).alias("day"), "path").agg(
+        F.sum(F.when(F.col("later") == 1, F.col("n")).otherwise(0)).alias("previous_count"),
+        F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(0)).alias("count"),
+    )
+    rises = changes.withColumn("rise", F.col("count") - F.col("previous_count")).where("rise > 0")
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "path"))
+    top = rises.withColumn("position", place).where(F.col("position") <= k)
+    # On the first day every path rises from 0, so that day is always among these few rows.
+    return top.withColumn("first_day", F.min("day").over(Window.partitionBy())).where("day > first_day").select(
+        "day", "position", "path", "previous_count", "count", "rise"
+    )
+
+
+def host_retention(df: DataFrame) -> DataFrame:
+    """For the hosts first seen on each day, how many were active so many days later.
+
+    A host's days are one small set, however many requests it sent.
+    """
+    days = (
+        df.where(F.col("timestamp").isNotNull())
+        .groupBy("host")
+        .agg(F.collect_set(day_of(F.col("timestamp"))).alias("days"))
+        .select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    )
+    return days.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count("*").alias("hosts"))

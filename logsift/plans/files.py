@@ -23,7 +23,7 @@ def report_roundtrip(
     """Write one frequency report as a single headed CSV file and read it back."""
     out = out or shared_scratch(spark, name)
     ordered = report.orderBy(F.desc("count"), F.asc(key))
-    bnd.write_report(ordered, out, bnd.REPORT_SEPARATORS[name])
+    bnd.write_report(ordered, out, bnd.REPORT_SEPARATORS[name], order=bnd.report_order(name))
     return bnd.read_report(spark, out, name)
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from logsift.operators import reports as rep
 from logsift.operators.parse import annotated_lines, parse_access_log, parse_lines
-from logsift.operators.partitioning import spread
 from logsift.operators.rollup import (
     HOST_SET,
     PATH_SET,
@@ -63,11 +62,13 @@ def report_requests(
     run_id: str | None = None,
     host_threshold: int = rep.DEFAULT_HOST_THRESHOLD,
     path_threshold: int = rep.DEFAULT_PATH_THRESHOLD,
+    single_file: bool = True,
 ) -> ReportRun:
     """Write the four-report bundle of a typed request table.
 
     Refuses, before computing anything, to reuse an existing run folder or
-    to take a negative threshold.
+    to take a negative threshold. Each report is one file, or several in
+    order with ``single_file=False``, for reports too large for one task.
     """
     rep.check_threshold(host_threshold)
     rep.check_threshold(path_threshold)
@@ -79,7 +80,7 @@ def report_requests(
     rollup = materialize(compact_rollup(grouped, path_threshold))
     lines = rollup_summary(rollup).select("lines").first()["lines"]
     log.info("parsed request rows: %d", lines)
-    bnd.write_bundle(spark, rollup_reports(rollup, host_threshold, path_threshold), out, run_id)
+    bnd.write_bundle(spark, rollup_reports(rollup, host_threshold, path_threshold), out, run_id, single_file)
     counts = _row_counts(rollup, host_threshold, path_threshold)
     return ReportRun(run_id=run_id, lines=lines, parsed=lines, row_counts=counts)
 
@@ -91,15 +92,19 @@ def run_reports(
     run_id: str | None = None,
     host_threshold: int = rep.DEFAULT_HOST_THRESHOLD,
     path_threshold: int = rep.DEFAULT_PATH_THRESHOLD,
+    single_file: bool = True,
+    partitions: int | None = None,
 ) -> ReportRun:
     """The main job: every plain or gzip log file under ``input_root`` to one bundle.
 
     Blank lines are skipped and every other line is parsed, none dropped; the
     line count and the parsed row count are the same figure and are logged.
+    ``single_file`` is as for :func:`report_requests`, ``partitions`` as for
+    :func:`~logsift.sources.logs.read_log_lines`.
     """
-    lines = spread(read_log_lines(spark, input_root))
+    lines = read_log_lines(spark, input_root, partitions=partitions)
     requests = parse_access_log(lines, column="value")
-    result = report_requests(spark, requests, out, run_id, host_threshold, path_threshold)
+    result = report_requests(spark, requests, out, run_id, host_threshold, path_threshold, single_file)
     log.info("non-blank log lines: %d", result.lines)
     return result
 
@@ -113,7 +118,7 @@ def ingest_requests(spark: SparkSession, input_root: str, table_path: str) -> Da
     """
     if path_exists(spark, table_path):
         raise FileExistsError(f"request table already exists: {table_path}")
-    lines = spread(read_log_lines(spark, input_root, with_file=True))
+    lines = read_log_lines(spark, input_root, with_file=True)
     parsed = parse_access_log(lines, column="value", keep=["log_file"])
     parsed.write.mode("errorifexists").parquet(table_path)
     return spark.read.parquet(table_path)

@@ -14,7 +14,6 @@ from logsift.operators import delivery as dlv
 from logsift.operators import parse as prs
 from logsift.operators import reports as rep
 from logsift.operators import servers as srv
-from logsift.operators.partitioning import spread
 from logsift.plans.job import ingest_with_quarantine
 from logsift.plans.tables import access_lines, log_files
 from logsift.sources.storage import shared_scratch
@@ -23,8 +22,8 @@ POSITION = ["log_file", "line_no"]
 
 
 def _lines(spark: SparkSession, root: str, columns: tuple[str, ...] = ("log_file", "line_no", "line")) -> DataFrame:
-    """The raw lines, pruned to ``columns`` and spread over all task slots."""
-    return spread(access_lines(spark, root).select(*columns))
+    """The raw lines, pruned to ``columns``."""
+    return access_lines(spark, root).select(*columns)
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:

@@ -282,3 +282,16 @@ g AS (SELECT host, ts, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS prev FROM
 SELECT CAST(ts AS DATE) AS day, count(*) AS sessions, count(DISTINCT host) AS hosts
 FROM g WHERE prev IS NULL OR date_diff('second', prev, ts) > 1800
 GROUP BY 1"""
+
+# A row per day and path with requests on that day, against the day before.
+SLOW_GROWTH_PATHS = """
+WITH d AS (SELECT CAST("timestamp" AS DATE) AS day, path, count(*) AS n FROM requests WHERE "timestamp" IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT a.day, a.path, coalesce(b.n, 0) AS previous_count, a.n AS count, a.n - coalesce(b.n, 0) AS rise
+      FROM d a LEFT JOIN d b ON b.path = a.path AND b.day = a.day - 1 WHERE a.day > (SELECT min(day) FROM d)),
+p AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY rise DESC, path) AS position, path, previous_count, count, rise FROM r WHERE rise > 0)
+SELECT * FROM p WHERE position <= 5"""
+
+HOST_RETENTION = """
+WITH d AS (SELECT DISTINCT host, CAST("timestamp" AS DATE) AS day FROM requests WHERE "timestamp" IS NOT NULL),
+f AS (SELECT host, min(day) AS first_day FROM d GROUP BY 1)
+SELECT first_day, day - first_day AS days_later, count(*) AS hosts FROM d JOIN f USING (host) GROUP BY 1, 2"""

@@ -170,3 +170,13 @@ def top_bandwidth_paths(spark: SparkSession, root: str, k: int = rep.DEFAULT_TOP
 def daily_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Client sessions (30 minutes without a request ends one) started per day."""
     return ts.daily_sessions(requests(spark, root))
+
+
+def slow_growth_paths(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per day, the paths whose request count rose most since the day before."""
+    return ts.slow_growth_paths(requests(spark, root), k)
+
+
+def host_retention(spark: SparkSession, root: str) -> DataFrame:
+    """For the hosts first seen on each day, how many were active so many days later."""
+    return ts.host_retention(requests(spark, root))

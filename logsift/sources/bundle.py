@@ -22,12 +22,13 @@ reader as NULL, so the string key columns are restored to ''.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.sources.storage import path_exists
+from logsift.sources.storage import move_folder, path_exists, remove_own_folder
 
 STATS = "stats"
 STATUS = "httpStatusStats"
@@ -68,13 +69,25 @@ def new_run_id(now: _dt.datetime | None = None) -> str:
     return now.astimezone(ZoneInfo(RUN_ZONE)).strftime(RUN_FORMAT)
 
 
-def write_report(df: DataFrame, path: str, sep: str = ",", single_file: bool = True) -> None:
-    """Write ``df`` as headed CSV; fails if ``path`` already exists.
+def report_order(report: str) -> list[Column]:
+    """The order of a report's rows: statuses ascending, frequent values by falling count."""
+    if report == STATUS:
+        return [F.asc_nulls_first("status")]
+    return [F.desc("count"), F.asc(REPORT_KEYS[report])] if report in REPORT_KEYS else []
 
-    With ``single_file`` the rows are merged into one file without a shuffle
-    (``coalesce(1)`` keeps the order of a preceding sort).
+
+def write_report(
+    df: DataFrame, path: str, sep: str = ",", single_file: bool = True, order: list[Column] | None = None
+) -> None:
+    """Write ``df`` as headed CSV, sorted by ``order``; fails if ``path`` already exists.
+
+    A single file is sorted by the task that writes it. Otherwise the files are
+    sorted ranges, in the order of their names.
     """
-    out = df.coalesce(1) if single_file else df
+    if single_file:
+        out = df.repartition(1).sortWithinPartitions(*order) if order else df.coalesce(1)
+    else:
+        out = df.orderBy(*order) if order else df
     out.write.mode("errorifexists").options(**_csv_options(sep)).csv(path)
 
 
@@ -107,7 +120,8 @@ def write_bundle(
 ) -> str:
     """Write the four ordered report DataFrames under one new run folder.
 
-    Fails before writing anything when the run folder already exists.
+    Fails before writing anything when the run folder already exists. The run
+    folder appears only when all reports are complete; a failed run leaves none.
     Returns the run id.
     """
     run_id = run_id or new_run_id()
@@ -117,8 +131,14 @@ def write_bundle(
     missing = [name for name in REPORTS if name not in reports]
     if missing:
         raise ValueError(f"reports missing from the bundle: {missing}")
-    for name, path in bundle_paths(out, run_id).items():
-        write_report(reports[name], path, REPORT_SEPARATORS[name], single_file)
+    unfinished = f"_writing-{run_id}-{uuid.uuid4().hex}"
+    try:
+        for name, path in bundle_paths(out, unfinished).items():
+            write_report(reports[name], path, REPORT_SEPARATORS[name], single_file, report_order(name))
+        move_folder(spark, f"{out.rstrip('/')}/{unfinished}", run_dir)
+    except BaseException:
+        remove_own_folder(spark, f"{out.rstrip('/')}/{unfinished}")
+        raise
     return run_id
 
 

@@ -24,6 +24,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within its file system; ``target`` must not exist."""
+    fs, hpath = _hadoop_path(spark, source)
+    if path_exists(spark, target) or not fs.rename(hpath, _hadoop_path(spark, target)[1]):
+        raise FileExistsError(f"could not move {source} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, if it is there."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path`` (e.g. ``file:/data/logs``), without a trailing slash."""
     fs, hpath = _hadoop_path(spark, path)

@@ -59,14 +59,18 @@ def current_rollup(spark: SparkSession, sink: str) -> DataFrame:
     return run.latest_totals(spark, sink, run.ROLLUP_KEYS, run.ROLLUP_SCHEMA)
 
 
-def publish_bundle(spark: SparkSession, sink: str, out: str, run_id: str | None = None) -> DataFrame:
+def publish_bundle(spark: SparkSession, sink: str, out: str, run_id: str | None = None, single_file: bool = True) -> DataFrame:
     """Write the four reports of the running rollup as a new bundle.
 
+    First folds the changelog into a snapshot, so the next call reads only that
+    and the batches after it.
+
     Returns one (report, row_count) row per report, read back from the files.
     """
     run_id = run_id or bnd.new_run_id()
     if path_exists(spark, f"{out.rstrip('/')}/{run_id}"):
         raise FileExistsError(f"run folder already exists: {out}/{run_id}")
+    run.snapshot_totals(spark, sink, run.ROLLUP_KEYS, run.ROLLUP_SCHEMA)
     rollup = materialize(compact_rollup(current_rollup(spark, sink)))
-    bnd.write_bundle(spark, rollup_reports(rollup), out, run_id)
+    bnd.write_bundle(spark, rollup_reports(rollup), out, run_id, single_file)
     return bnd.bundle_contents(bnd.read_bundle(spark, out, run_id)).select("report", "row_count")

@@ -6,9 +6,8 @@ stopped query resumes exactly where it stopped and counts no line twice.
 
 Each micro-batch emits only the keys whose totals changed (``update`` mode).
 ``foreachBatch`` appends them to a *changelog*: one Parquet folder per batch,
-``<sink>/batch_id=<n>``. A batch that was already written completely (its
-``_SUCCESS`` marker exists) is skipped when replayed after a failure, so the
-changelog is idempotent. The current report is the latest row of every key,
+``<sink>/batch_id=<n>``. A batch that is replayed after a failure replaces its
+folder, so the changelog is idempotent. The current report is the latest row of every key,
 which :func:`latest_totals` reads back; the work per batch is proportional to
 the batch, not to the history.
 
@@ -29,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsift.operators.parse import parse_lines
 from logsift.operators.rollup import report_rollup
+from logsift.sources.logs import true_path
 from logsift.sources.storage import path_exists
 
 LINES_SCHEMA = "log_file STRING, line_no BIGINT, line STRING, shipped_at TIMESTAMP"
@@ -52,7 +52,7 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.text(folder)
-    return raw.select(F.col("_metadata.file_path").alias("log_file"), F.col("value").alias("line"))
+    return raw.select(true_path(F.col("_metadata.file_path")).alias("log_file"), F.col("value").alias("line"))
 
 
 def _size_partials() -> list:
@@ -97,13 +97,10 @@ def rollup_totals(lines: DataFrame) -> DataFrame:
 
 
 def changelog_writer(spark: SparkSession, sink: str):
-    """A ``foreachBatch`` function appending each batch's changed keys once."""
+    """A ``foreachBatch`` function storing each batch's changed keys once."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{sink.rstrip('/')}/batch_id={batch_id}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("append").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
     return write_batch
 
@@ -120,7 +117,11 @@ def start_changelog(
 
     ``available_now`` consumes what has arrived and stops (a restartable
     batch-style run); otherwise the query triggers every ``processing_time``.
+    A changelog belongs to one checkpoint: batch numbers start anew with a new
+    checkpoint, so one over an existing changelog is refused.
     """
+    if path_exists(totals.sparkSession, sink) and not path_exists(totals.sparkSession, f"{checkpoint.rstrip('/')}/offsets"):
+        raise ValueError(f"{sink} was written with another checkpoint than {checkpoint}; use a new folder")
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

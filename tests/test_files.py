@@ -164,3 +164,40 @@ def test_report_job_on_an_empty_table(spark, scratch):
         assert back[name].count() == 0
         with open(glob.glob(f"{scratch}/out/empty/{name}/part-*.csv")[0]) as f:
             assert len(f.read().splitlines()) == 1
+
+
+def test_failed_bundle_leaves_no_run_folder(spark, scratch, monkeypatch):
+    reports = {
+        bnd.STATS: spark.createDataFrame([(1.0, 2, 1, 1)], bnd.REPORT_SCHEMAS[bnd.STATS]),
+        bnd.STATUS: spark.createDataFrame([(404, 1), (None, 2), (200, 3)], bnd.REPORT_SCHEMAS[bnd.STATUS]),
+        bnd.HOSTS: spark.createDataFrame([(f"h{k}", k % 7) for k in range(50)], bnd.REPORT_SCHEMAS[bnd.HOSTS]),
+        bnd.PATHS: spark.createDataFrame([("GET /", 5)], bnd.REPORT_SCHEMAS[bnd.PATHS]),
+    }
+    write, calls = bnd.write_report, []
+
+    def failing(*args, **more):
+        calls.append(args)
+        if len(calls) == 3:
+            raise OSError("disk full")
+        write(*args, **more)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(bnd, "write_report", failing)
+        with pytest.raises(OSError):
+            bnd.write_bundle(spark, reports, f"{scratch}/out", "run")
+    assert not os.listdir(f"{scratch}/out")
+    for run_id, single in (("run", True), ("many", False)):
+        bnd.write_bundle(spark, reports, f"{scratch}/out", run_id, single)
+        hosts = [tuple(r) for r in bnd.read_bundle(spark, f"{scratch}/out", run_id)[bnd.HOSTS].collect()]
+        assert sorted(hosts) == sorted((f"h{k}", k % 7) for k in range(50))
+        assert not single or hosts == sorted(hosts, key=lambda r: (-r[1], r[0]))
+
+
+def test_log_files_keep_their_true_names(spark, scratch):
+    names = ["web 01/acc ess.log.1", "a+b/50%.log", "zürich/æ.log"]
+    for name in names:
+        os.makedirs(os.path.dirname(f"{scratch}/logs/{name}"), exist_ok=True)
+        with open(f"{scratch}/logs/{name}", "w") as file:
+            file.write("one line\n")
+    found = read_log_lines(spark, f"{scratch}/logs", with_file=True)
+    assert sorted(r["log_file"] for r in found.collect()) == sorted(names)
