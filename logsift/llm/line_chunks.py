@@ -21,6 +21,8 @@ from logsift.llm.tables import stored
 BOUNDARY_EVERY = 2
 #: Words of a line that make it a chunk by itself.
 LONG_LINE_WORDS = 50
+#: Copies of one passage that are compared with it together; more are dealt into parts.
+COPIES_TOGETHER = 256
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -79,11 +81,17 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(chunks(F.col("text"))).alias("chunk")
     )
     found = found.select("doc_id", "text_hash", "chunk.*").withColumn("hash", F.xxhash64("passage"))
-    repeated = found.groupBy("hash").count().where("count > 1").select("hash")
-    copies = stored(found.join(repeated, "hash", "left_semi"), "repeated-chunks")
+    times = found.groupBy("hash").count().where("count > 1")
+    parts = F.floor(F.col("count") / COPIES_TOGETHER).cast("int") + 1
+    copies = stored(found.join(times.select("hash", parts.alias("parts")), "hash"), "repeated-chunks")
     place = F.struct("doc_id", "text_hash", "first")
-    kept = copies.groupBy("hash", "passage").agg(F.min(place).alias("kept"))
-    return copies.join(kept, ["hash", "passage"]).where(~place.eqNullSafe(F.col("kept"))).select("doc_id", "text_hash", "first", "n_lines")
+    kept = copies.groupBy("hash", "parts", "passage").agg(F.min(place).alias("kept"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    own_part = F.pmod(F.xxhash64("doc_id", "text_hash", "first"), F.col("parts")).cast("int")
+    compared = copies.withColumn("part", own_part).join(
+        kept.withColumn("part", every_part).drop("parts"), ["hash", "part", "passage"]
+    )
+    return compared.where(~place.eqNullSafe(F.col("kept"))).select("doc_id", "text_hash", "first", "n_lines")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
