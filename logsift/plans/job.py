@@ -77,7 +77,7 @@ def report_requests(
     if path_exists(spark, run_dir):
         raise FileExistsError(f"run folder already exists: {run_dir}")
     grouped = report_rollup(requests.select("host", "path", "status", "content_size"))
-    rollup = materialize(compact_rollup(grouped, path_threshold))
+    rollup = materialize(compact_rollup(grouped, path_threshold), "grouping")
     lines = rollup_summary(rollup).select("lines").first()["lines"]
     log.info("parsed request rows: %d", lines)
     bnd.write_bundle(spark, rollup_reports(rollup, host_threshold, path_threshold), out, run_id, single_file)

@@ -58,16 +58,12 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/logsift/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage on shared storage.
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``df`` once, as Parquet in the shared scratch folder, and read it from there.
 
-    Uses the SparkContext's reliable checkpoint folder when one is set, or
-    else writes Parquet under ``spark.checkpoint.dir``. Either way a lost
-    executor never forces the lineage behind ``df`` to be recomputed.
+    A lost executor then never forces what is behind ``df`` to be recomputed, and
+    readers of some columns or partitions read no others.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = shared_scratch(spark, "materialized")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    path = shared_scratch(df.sparkSession, "materialized")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

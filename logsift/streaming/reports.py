@@ -71,6 +71,6 @@ def publish_bundle(spark: SparkSession, sink: str, out: str, run_id: str | None
     if path_exists(spark, f"{out.rstrip('/')}/{run_id}"):
         raise FileExistsError(f"run folder already exists: {out}/{run_id}")
     run.snapshot_totals(spark, sink, run.ROLLUP_KEYS, run.ROLLUP_SCHEMA)
-    rollup = materialize(compact_rollup(current_rollup(spark, sink)))
+    rollup = materialize(compact_rollup(current_rollup(spark, sink)), "grouping")
     bnd.write_bundle(spark, rollup_reports(rollup), out, run_id, single_file)
     return bnd.bundle_contents(bnd.read_bundle(spark, out, run_id)).select("report", "row_count")
