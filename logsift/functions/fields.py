@@ -31,8 +31,8 @@ NON_WS = r"[^ \t\n\x0B\f\r]"
 HOST_PATTERN = rf"^({NON_WS}+){WS}"
 
 # Stamp: the first '[dd/Mon/yyyy:HH:mm:ss +hhmm]'; group 1 is the fixed-width
-# 'dd/Mon/yyyy:HH:mm:ss' part, the offset is matched but not kept.
-STAMP_PATTERN = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}\]"
+# 'dd/Mon/yyyy:HH:mm:ss' part, group 2 the offset.
+STAMP_PATTERN = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})\]"
 
 # Request path: right after the line's first quote, an upper-case method, a
 # whitespace character and the target, up to the first whitespace run that is
@@ -46,6 +46,14 @@ PATH_PATTERN = rf'(?s)^[^"]*"([A-Z]+{WS}.*?){WS}+HTTP[^ \t\n\x0B\f\r"]*"'
 # line yields both fields; the short tail is then cut without patterns.
 STATUS_SIZE_PATTERN = rf'(?s)^[^"]*".*?"({WS}+[0-9]{{3}}(?={WS}|\z){WS}*{NON_WS}*)'
 
+# Referrer and agent: the quoted fields after the size. A quoted field ends at the first
+# quote that no backslash precedes. Atomic groups keep a search that fails further on from
+# taking a later status or a longer referrer instead. Group 1 is the field with its quotes.
+_QUOTED = r'".*?(?<!\\)"'
+_TO_REFERRER = rf'(?s)^(?>[^"]*".*?"{WS}+[0-9]{{3}}(?={WS}|\z)){WS}+(?:[0-9]+|-){WS}+'
+REFERRER_PATTERN = rf"{_TO_REFERRER}({_QUOTED})"
+AGENT_PATTERN = rf"{_TO_REFERRER}(?>{_QUOTED}){WS}+({_QUOTED})"
+
 # The same six whitespace characters as a plain set, for trimming.
 WS_CHARS = " \t\n\x0b\f\r"
 DIGITS = "0123456789"
@@ -98,6 +106,13 @@ def timestamp_of(line: Column) -> Column:
     return wall_clock_of_stamp(stamp_of(line))
 
 
+def offset_seconds_of(line: Column) -> Column:
+    """Seconds by which the stamp's clock is ahead of UTC, or NULL without a stamp."""
+    offset = F.regexp_extract(line, STAMP_PATTERN, 2)
+    seconds = F.substring(offset, 2, 2).try_cast("int") * 3600 + F.substring(offset, 4, 2).try_cast("int") * 60
+    return F.when(offset.startswith("-"), -seconds).otherwise(seconds)
+
+
 def path_of(line: Column) -> Column:
     """Method plus raw target, e.g. 'GET /a?x=1'; '' when no request is readable."""
     return F.regexp_extract(line, PATH_PATTERN, 1)
@@ -130,3 +145,17 @@ def content_size_of(line: Column) -> Column:
     _, token = _tail_fields(line)
     all_digits = (token != "") & (F.translate(token, DIGITS, "") == "")
     return F.when(all_digits, token.try_cast("bigint"))
+
+
+def _unquoted(field: Column) -> Column:
+    return F.when(field != "", F.substring(field, 2, F.length(field) - 2))
+
+
+def referrer_of(line: Column) -> Column:
+    """The linking page as written between its quotes; NULL if the line has no such field."""
+    return _unquoted(F.regexp_extract(line, REFERRER_PATTERN, 1))
+
+
+def agent_of(line: Column) -> Column:
+    """The user agent as written between its quotes; NULL if the line has no such field."""
+    return _unquoted(F.regexp_extract(line, AGENT_PATTERN, 1))

@@ -126,6 +126,35 @@ def daily_sessions(df: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     )
 
 
+def host_peak_rate(df: DataFrame, seconds: int = 60) -> DataFrame:
+    """Each host's largest number of requests within ``seconds``, and when that burst starts.
+
+    A window starts at a request and includes it; of equal bursts the earliest is given.
+    Rows with a NULL time are left out. Requests are first counted per host and
+    time. Time is then cut into blocks of 60 windows, and the first window of a block
+    is repeated in the block before it, so no task orders all of one host's requests.
+    """
+    if seconds <= 0:
+        raise ValueError(f"window must be positive, got {seconds}")
+    width, block = seconds * 1_000_000, seconds * 60_000_000
+    moment, t = F.col("timestamp"), F.col("t")
+    micros = (wall_seconds(moment) - F.second(moment)) * 1_000_000 + (F.date_part(F.lit("SECOND"), moment) * 1_000_000).cast("bigint")
+
+    def block_of(time: Column) -> Column:
+        return time - F.pmod(time, F.lit(block))
+
+    counted = df.where(moment.isNotNull()).groupBy("host", "timestamp").agg(F.count("*").alias("n"))
+    blocks = counted.withColumn("t", micros).select(
+        "*", block_of(t).alias("own"), F.explode(F.array_distinct(F.array(block_of(t), block_of(t - width)))).alias("block")
+    )
+    following = Window.partitionBy("host", "block").orderBy("t").rangeBetween(0, width - 1)
+    bursts = blocks.withColumn("requests", F.sum("n").over(following)).where("block = own")
+    return bursts.groupBy("host").agg(
+        F.max("requests").alias("peak_requests"),
+        F.max_by("timestamp", F.struct("requests", -F.col("t"))).alias("peak_start"),
+    )
+
+
 def slow_growth_paths(df: DataFrame, k: int = 5) -> DataFrame:
     """Per day, the ``k`` paths whose request count rose most since the day before.
 

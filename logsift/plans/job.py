@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.fields import offset_seconds_of
 from logsift.operators import reports as rep
-from logsift.operators.parse import annotated_lines, parse_access_log, parse_lines
+from logsift.operators.parse import annotated_lines, non_blank, parse_access_log, parse_lines, request_columns
 from logsift.operators.rollup import (
     HOST_SET,
     PATH_SET,
@@ -26,6 +27,7 @@ from logsift.operators.rollup import (
     rollup_reports,
     rollup_summary,
 )
+from logsift.operators.timeseries import wall_seconds
 from logsift.sources import bundle as bnd
 from logsift.sources.logs import read_log_lines
 from logsift.sources.storage import materialize, path_exists
@@ -155,6 +157,26 @@ def ingest_with_quarantine(
     return stored, spark.read.parquet(quarantine)
 
 
+def merge_server_logs(spark: SparkSession, lines: DataFrame, files: DataFrame, table_path: str) -> DataFrame:
+    """Store the lines of all servers as one request table on a common UTC clock.
+
+    ``requested_at`` is the instant that a line's stamp and its offset name. Copies of a line
+    (same file, number and text) are stored once, blank lines not at all. ``server``
+    is NULL for a file that ``files`` doesn't list. Fails if the table exists.
+    """
+    if path_exists(spark, table_path):
+        raise FileExistsError(f"request table already exists: {table_path}")
+    line = F.col("line")
+    once = non_blank(lines.select("log_file", "line_no", "line")).distinct()
+    parsed = once.select("log_file", "line_no", *request_columns(line), offset_seconds_of(line).alias("offset"))
+    instant = F.timestamp_seconds(wall_seconds(F.col("timestamp")) - F.col("offset"))
+    merged = parsed.join(files.select("log_file", "server"), "log_file", "left").select(
+        "log_file", "line_no", "server", instant.alias("requested_at"), "host", "path", "status", "content_size"
+    )
+    merged.write.mode("errorifexists").parquet(table_path)
+    return spark.read.schema(merged.schema).parquet(table_path)
+
+
 def dashboard(bundle: dict[str, DataFrame], k: int = rep.DEFAULT_TOP_K) -> DataFrame:
     """The dashboard's data from a bundle read back from its files.
 
@@ -205,6 +227,7 @@ __all__ = [
     "ingest_requests",
     "ingest_with_quarantine",
     "materialize",
+    "merge_server_logs",
     "parse_lines",
     "read_dashboard",
     "report_requests",

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import breakdowns as brk
 from logsift.operators import delivery as dlv
+from logsift.operators import origins as org
 from logsift.operators import parse as prs
 from logsift.operators import reports as rep
 from logsift.operators import servers as srv
-from logsift.plans.job import ingest_with_quarantine
+from logsift.plans import deliveries
+from logsift.plans.job import ingest_with_quarantine, merge_server_logs
 from logsift.plans.tables import access_lines, log_files
 from logsift.sources.storage import shared_scratch
 
@@ -146,3 +148,26 @@ def top_error_paths_by_server(spark: SparkSession, root: str) -> DataFrame:
     """Per server: the five paths most often answered with an error status."""
     parsed = prs.parse_lines(_lines(spark, root, ("log_file", "line")), keep=["log_file"])
     return brk.top_error_paths_by_server(parsed, log_files(spark, root))
+
+
+def broken_link_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How often each linking page led to each missing page."""
+    return org.broken_link_sources(_lines(spark, root, ("line",)))
+
+
+def agent_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, distinct hosts and bytes per user agent."""
+    return org.agent_traffic(_lines(spark, root, ("line",)))
+
+
+def unified_request_log(spark: SparkSession, root: str) -> DataFrame:
+    """All servers' lines in one new request table on a common UTC clock, copies stored once."""
+    return merge_server_logs(spark, _lines(spark, root), log_files(spark, root), shared_scratch(spark, "merged-log"))
+
+
+def incremental_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The daily traffic summary, built up in a new store by one run per delivery."""
+    lines, store = _lines(spark, root, ("line", "shipped_at")), shared_scratch(spark, "daily-summary")
+    for date in deliveries.delivery_dates(lines):
+        deliveries.add_delivery(spark, lines, date, store)
+    return deliveries.daily_summary(spark, store)

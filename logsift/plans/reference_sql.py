@@ -295,3 +295,44 @@ HOST_RETENTION = """
 WITH d AS (SELECT DISTINCT host, CAST("timestamp" AS DATE) AS day FROM requests WHERE "timestamp" IS NOT NULL),
 f AS (SELECT host, min(day) AS first_day FROM d GROUP BY 1)
 SELECT first_day, day - first_day AS days_later, count(*) AS hosts FROM d JOIN f USING (host) GROUP BY 1, 2"""
+
+
+# What follows the status, then the size and the quoted fields (group 1: referrer, group 2: agent, with quotes).
+_TAIL = rf"""regexp_extract(line, '(?s)^[^"]*".*?"{_WS}+[0-9]{{3}}({_WS}.*|$)', 1)"""
+_QUOTED = r'"(?:[^"\\]|\\+[^\\])*"'
+_SIZE = f"(?s)^{_WS}+(?:[0-9]+|-){_WS}+"
+_REFERRER = f"regexp_extract({_TAIL}, '{_SIZE}({_QUOTED})', 1)"
+_AGENT = f"regexp_extract({_TAIL}, '{_SIZE}{_QUOTED}{_WS}+({_QUOTED})', 1)"
+
+BROKEN_LINK_SOURCES = f"""
+SELECT referrer[2:-2] AS referrer, path, count(*) AS count
+FROM (SELECT {_REFERRER} AS referrer, path FROM {PARSED} WHERE status = 404)
+WHERE referrer NOT IN ('', '""', '"-"') GROUP BY ALL"""
+
+AGENT_TRAFFIC = f"""
+SELECT CASE WHEN agent <> '' THEN agent[2:-2] END AS agent, count(*) AS requests, count(DISTINCT host) AS unique_host,
+       coalesce(sum(content_size), 0)::DECIMAL(38,0) AS bytes
+FROM (SELECT *, {_AGENT} AS agent FROM {PARSED}) GROUP BY agent"""
+
+LINE_DAILY_TRAFFIC_SUMMARY = f"""
+SELECT CAST("timestamp" AS DATE) AS day, count(*) AS requests,
+       CAST(avg(content_size) AS DOUBLE) AS "Average", max(content_size) AS "Max",
+       min(content_size) AS "Min", count(DISTINCT host) AS unique_host
+FROM {PARSED} GROUP BY 1"""
+
+LINE_FREQUENCIES = f"""
+SELECT 'frequentHosts' AS report, host AS label, count(*) AS count FROM {PARSED} GROUP BY host
+UNION ALL SELECT 'frequentPath', path, count(*) FROM {PARSED} GROUP BY path"""
+
+UNIFIED_REQUEST_LOG = f"""
+SELECT log_file, line_no, server,
+  "timestamp" - to_minutes((o[1:1] || '1')::INT * (o[2:3]::INT * 60 + o[4:5]::INT)) AS requested_at,
+  host, path, status, content_size
+FROM (SELECT DISTINCT *, nullif(regexp_extract(line, '\\[[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9:]{{8}} ([+-][0-9]{{4}})\\]', 1), '') AS o FROM {PARSED})
+LEFT JOIN log_files USING (log_file)"""
+
+HOST_PEAK_RATE = """
+WITH c AS (SELECT host, "timestamp" AS t, count(*) OVER (
+  PARTITION BY host ORDER BY "timestamp" RANGE BETWEEN CURRENT ROW AND INTERVAL 59999999 MICROSECONDS FOLLOWING) AS n
+  FROM requests WHERE "timestamp" IS NOT NULL)
+SELECT host, max(n) AS peak_requests, arg_max(t, (n, -epoch_us(t))) AS peak_start FROM c GROUP BY host"""

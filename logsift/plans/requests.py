@@ -180,3 +180,8 @@ def slow_growth_paths(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def host_retention(spark: SparkSession, root: str) -> DataFrame:
     """For the hosts first seen on each day, how many were active so many days later."""
     return ts.host_retention(requests(spark, root))
+
+
+def host_peak_rate(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
+    """Each host's largest number of requests within a minute, and when that burst starts."""
+    return ts.host_peak_rate(requests(spark, root), seconds)

@@ -164,3 +164,37 @@ def bundle_contents(bundle: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def _labelled_values(bundle: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of a bundle as ``report``, ``label`` and ``value``."""
+    figures = bundle[STATS].select(F.col("Average"), *[F.col(c).cast("double") for c in ("Max", "Min", "unique_host")])
+    values = figures.unpivot([], figures.columns, "label", "value").select(F.lit(STATS).alias("report"), "label", "value")
+    for name, key in {STATUS: "status", **REPORT_KEYS}.items():
+        values = values.unionByName(
+            bundle[name].select(
+                F.lit(name).alias("report"), F.col(key).cast("string").alias("label"), F.col("count").cast("double").alias("value")
+            )
+        )
+    return values
+
+
+def compare_bundles(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """The figures of two runs side by side: ``report``, ``label``, ``old_value``, ``new_value``.
+
+    A label is a status, a host, a path or the name of a summary figure. A value is NULL
+    where that run's report lacks the label, which may only be below the report's threshold.
+    """
+    both = _labelled_values(old).withColumn("is_new", F.lit(False)).unionByName(_labelled_values(new).withColumn("is_new", F.lit(True)))
+    return both.groupBy("report", "label").agg(
+        F.max(F.when(~F.col("is_new"), F.col("value"))).alias("old_value"),
+        F.max(F.when(F.col("is_new"), F.col("value"))).alias("new_value"),
+    )
+
+
+def frequencies(bundle: dict[str, DataFrame]) -> DataFrame:
+    """The rows of both frequency reports as ``report``, ``label`` and ``count``."""
+    hosts, paths = (
+        bundle[name].select(F.lit(name).alias("report"), F.col(key).alias("label"), "count") for name, key in REPORT_KEYS.items()
+    )
+    return hosts.unionByName(paths)
