@@ -7,12 +7,15 @@ both fold repeated copies by partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.fields import is_blank, timestamp_of
 from logsift.operators.timeseries import wall_seconds
 
+#: Line numbers of one file whose lines are ordered together.
+LINES_TOGETHER = 10_000
+
 
 def late_lines_per_file(lines: DataFrame, files: DataFrame, column: str = "line") -> DataFrame:
     """Per listed log file: non-blank lines, and those stamped before their predecessor.
@@ -22,30 +25,22 @@ def late_lines_per_file(lines: DataFrame, files: DataFrame, column: str = "line"
     copies count each time. ``max_late_seconds`` is the largest gap, NULL
     when no line is late.
 
-    One scan: every line is emitted twice, as itself at ``line_no`` and as
-    the predecessor of ``line_no + 1``. Copies fold into counts by partial
-    aggregation on (log_file, line_no, role, stamp), so even a line delivered
-    millions of times is one row before the shuffle, and the predecessor's
-    stamp is found by a window over each (log_file, line_no) group, a row or
-    two. Nothing is keyed on the file alone.
+    Copies are folded to counts first. Each file is then cut into blocks of
+    LINES_TOGETHER line numbers, and only a block's last line is repeated in the next
+    one, so a line finds its predecessor within its block and no task orders a whole file.
     """
     stamped = lines.where(~is_blank(F.col(column))).select(
         "log_file", "line_no", timestamp_of(F.col(column)).alias("ts")
     )
-    roles = F.explode(
-        F.array(
-            F.struct(F.col("line_no").alias("at"), F.lit(True).alias("own"), F.col("ts")),
-            F.struct((F.col("line_no") + 1).alias("at"), F.lit(False).alias("own"), F.col("ts")),
-        )
-    )
-    emitted = stamped.select("log_file", roles.alias("r")).select("log_file", "r.at", "r.own", "r.ts")
-    counts = (
-        emitted.where(F.col("own") | F.col("ts").isNotNull())
-        .groupBy("log_file", "at", "own", "ts")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    prev_ts = F.max(F.when(~F.col("own"), F.col("ts"))).over(Window.partitionBy("log_file", "at"))
-    own = counts.withColumn("prev_ts", prev_ts).where(F.col("own"))
+    counts = stamped.groupBy("log_file", "line_no", "ts").agg(F.count(F.lit(1)).alias("n"))
+
+    def block_of(line_no: Column) -> Column:
+        return line_no - F.pmod(line_no, F.lit(LINES_TOGETHER))
+
+    own_block, next_block = block_of(F.col("line_no")), block_of(F.col("line_no") + 1)
+    placed = counts.select("*", F.explode(F.array_distinct(F.array(own_block, next_block))).alias("block"))
+    line_before = Window.partitionBy("log_file", "block").orderBy("line_no").rangeBetween(-1, -1)
+    own = placed.withColumn("prev_ts", F.max("ts").over(line_before)).where(F.col("block").eqNullSafe(own_block))
     late = F.when(F.col("ts") < F.col("prev_ts"), wall_seconds(F.col("prev_ts")) - wall_seconds(F.col("ts")))
     per_file = own.groupBy("log_file").agg(
         F.sum("n").alias("lines"),

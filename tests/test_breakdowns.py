@@ -34,6 +34,15 @@ def test_late_lines_ignore_the_session_zone(spark):
         spark.conf.unset("spark.sql.session.timeZone")
 
 
+def test_late_lines_are_found_across_the_edge_of_a_block(spark):
+    edge = 3 * dlv.LINES_TOGETHER
+    times = {edge - 2: "10:00:09", edge - 1: "10:00:08", edge: "10:00:05", edge + 1: "10:00:06", edge + 3: "10:00:01"}
+    rows = [("a", n, _line(f"08/Mar/2024:{time}")) for n, time in times.items()]
+    files = spark.createDataFrame([("a", "web-01")], FILES)
+    got = dlv.late_lines_per_file(spark.createDataFrame(rows, LINES), files)
+    assert [tuple(r) for r in got.collect()] == [("a", "web-01", 5, 2, 3)]
+
+
 def test_redelivered_lines(spark):
     files = spark.createDataFrame([("a", "web-01")], FILES)
     rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 1, "x"), ("a", 2, ""), ("a", 2, "y")]
