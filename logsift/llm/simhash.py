@@ -161,4 +161,4 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     rows that repeat the id that stays are kept as well.
     """
     staying = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(staying, "doc_id", "left_semi").union(docs.where("doc_id is null"))
+    return docs.join(staying, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))

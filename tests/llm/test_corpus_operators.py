@@ -236,6 +236,24 @@ def test_only_the_first_copy_of_a_passage_stays(spark, odd):
     assert line_chunks.drop_repeated_chunks(docs).count() == docs.count()
 
 
+def test_copies_made_of_short_lines_go_whole(spark):
+    """However the chunks of a copied text fall, none of its lines stays."""
+    texts = ["\n".join(prose(100 * k + n, 20) for n in range(3 + k % 5)) for k in range(40)]
+    docs = table(spark, [(2 * k + copy, text) for k, text in enumerate(texts) for copy in (0, 1)])
+    got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert [got[2 * k] for k in range(40)] == texts
+    assert all(got[2 * k + 1] == "" for k in range(40))
+
+
+def test_one_document_of_each_group_stays(spark, odd):
+    """The document with the smallest id stays, wherever the id column stands."""
+    docs = table(spark, [(7, prose(1, 80)), (5, prose(1, 80)), (6, prose(2, 80)), (None, prose(1, 80))]).select("text", "doc_id")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == ["text", "doc_id"]
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(5, prose(1, 80)), (6, prose(2, 80)), (None, prose(1, 80))}
+    assert simhash.keep_one_of_each(odd).columns == odd.columns
+
+
 def test_licence_families(spark, odd):
     notices = ["Licensed under the Apache License, Version 2.0.", "Released under the MIT License.", "Licensed under CC BY-NC 4.0."]
     docs = odd.union(table(spark, [(500 + k, f"{prose(k, 30)}\n{n}\n{prose(k + 9, 30)}") for k, n in enumerate(notices)]))
