@@ -3,8 +3,8 @@
 A rolling hash over the hashes of neighbouring lines decides where a chunk begins, so a passage is
 cut alike wherever it stands, whatever comes before it. A line of many words is a chunk of its
 own; a chunk of one shorter line says too little by itself and is taken together with the chunk
-after it (at the end of a text, before it). Chunks with equal hashes are compared byte by byte, and
-all but the first copy go.
+after it (at the end of a text, before it), unless that is a long line. Chunks with equal hashes are
+compared byte by byte, and all but the first copy go.
 
 Everything is built from DataFrame functions. Texts are cut inside their own row; only hashes
 are grouped, and texts move only for chunks whose hash repeats.
@@ -40,8 +40,8 @@ def chunks(text: Column) -> Column:
     """Array of (first, n_lines, passage) for the chunks of a text that may count as passages.
 
     ``first`` is the number of the first line, from 0. A chunk of one line that isn't long
-    is joined with its neighbour, so chunks can overlap. A text of one such line has none,
-    and chunks of empty lines are left out.
+    is joined with its neighbour, so chunks can overlap. It is left out if there is no
+    neighbour but a long line; so are chunks of empty lines.
     """
 
     def of_lines(lines: Column) -> Column:
@@ -57,11 +57,15 @@ def chunks(text: Column) -> Column:
         return F.filter(F.sequence(F.lit(0), F.size(marks) - 1), begins)
 
     def cut(lines: Column, marks: Column, first: Column) -> Column:
+        def is_long(place: Column) -> Column:
+            return F.coalesce(F.get(marks, place)["long"], F.lit(False))
+
         def span(start: Column, k: Column) -> Column:
             end, later = (F.coalesce(F.get(first, k + n), F.size(lines)) for n in (1, 2))
-            short = (end - start == 1) & ~F.get(marks, start)["long"]
-            begin = F.when(short & (end == F.size(lines)), F.coalesce(F.get(first, k - 1), start)).otherwise(start)
-            return F.struct(begin.alias("first"), (F.when(short, later).otherwise(end) - begin).alias("n_lines"))
+            short = (end - start == 1) & ~is_long(start)
+            from_before = short & (end == F.size(lines)) & ~is_long(start - 1)
+            begin = F.when(from_before, F.coalesce(F.get(first, k - 1), start)).otherwise(start)
+            return F.struct(begin.alias("first"), (F.when(short & ~is_long(end), later).otherwise(end) - begin).alias("n_lines"))
 
         spans = F.transform(first, span)
         counted = F.filter(spans, lambda span: (span["n_lines"] > 1) | F.get(marks, span["first"])["long"])
