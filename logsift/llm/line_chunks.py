@@ -6,8 +6,8 @@ own; a chunk of one shorter line says too little by itself and is taken together
 after it (at the end of a text, before it), unless that is a long line. Chunks with equal hashes are
 compared byte by byte, and all but the first copy go.
 
-Everything is built from DataFrame functions. Texts are cut inside their own row; only hashes
-are grouped, and texts move only for chunks whose hash repeats.
+Everything is built from DataFrame functions. Texts are cut inside their own row, hashes alone are
+counted, and only chunks whose hash repeats are stored and compared.
 """
 
 from __future__ import annotations
