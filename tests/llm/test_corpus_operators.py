@@ -245,6 +245,21 @@ def test_copies_made_of_short_lines_go_whole(spark):
     assert all(got[2 * k + 1] == "" for k in range(40))
 
 
+@pytest.mark.parametrize("lines, words", [(2, 30), (3, 20), (4, 15), (17, 3)])
+def test_repeated_passages_go_whatever_surrounds_them(spark, lines, words):
+    passage = [prose(7000 + k, words) for k in range(lines)]
+    docs = [[prose(100 * k + n, 8 + n) for n in range(3)] for k in range(1, 31)]
+    texts = [(k, "\n".join([*rest[:2], *passage, rest[2]])) for k, rest in enumerate(docs)]
+    got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(table(spark, texts)).collect()}
+    assert got == {k: texts[0][1] if k == 0 else "\n".join(rest) for k, rest in enumerate(docs)}
+
+
+def test_first_copy_stays_whole_in_a_text_that_repeats_itself(spark):
+    line = prose(5, 30)
+    docs = table(spark, [(1, "\n".join([line] * 20))])
+    assert line_chunks.drop_repeated_chunks(docs).first()["text"] == f"{line}\n{line}"
+
+
 def test_one_document_of_each_group_stays(spark, odd):
     """The document with the smallest id stays, wherever the id column stands."""
     docs = table(spark, [(7, prose(1, 80)), (5, prose(1, 80)), (6, prose(2, 80)), (None, prose(1, 80))]).select("text", "doc_id")
