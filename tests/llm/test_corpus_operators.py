@@ -254,6 +254,13 @@ def test_repeated_passages_go_whatever_surrounds_them(spark, lines, words):
     assert got == {k: texts[0][1] if k == 0 else "\n".join(rest) for k, rest in enumerate(docs)}
 
 
+def test_copies_of_long_and_short_lines_go_whole(spark):
+    texts = ["\n".join(prose(50 * k + n, size) for n, size in enumerate(sizes)) for k, sizes in enumerate([(60, 9, 70), (5, 80, 3), (90, 49), (51, 2, 2, 55, 1, 60)])]
+    docs = table(spark, [(10 * copy + k, text) for k, text in enumerate(texts) for copy in (0, 1)])
+    got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert got == {k: text for k, text in enumerate(texts)} | {10 + k: "" for k in range(4)}
+
+
 def test_first_copy_stays_whole_in_a_text_that_repeats_itself(spark):
     line = prose(5, 30)
     docs = table(spark, [(1, "\n".join([line] * 20))])
