@@ -6,7 +6,8 @@ bounded sample of the corpus. A family is named only if its probability is above
 calibrated on parts that training did not see, and if the paragraph also agrees with a
 notice of that family word by word; other licence wording is reported as ``unknown``.
 
-A paragraph is a line of a text. Everything is built from DataFrame functions and Spark's own
+A paragraph is a line of a text. Since other words around a notice would drown it, overlapping
+windows of a line are classified, and the best one speaks for the line. Everything is built from DataFrame functions and Spark's own
 feature and model transformers.
 """
 
@@ -73,6 +74,9 @@ FEATURES = 1 << 12
 SAMPLE_DOCUMENTS = 300
 #: Least share of word pairs that a paragraph has in common with a notice, by the shorter of them.
 AGREEMENT = 0.6
+#: Words in the windows of a line: short ones for notices of a few words, long ones for whole sentences.
+#: The shortest only look for notices that fit in, as a few words of a longer one say too little.
+WINDOWS = (4, 8, 24)
 
 
 def words(text: Column) -> Column:
@@ -105,22 +109,53 @@ def agreement(found: Column, notice: Column) -> Column:
     return F.size(F.array_intersect(own, other)) / F.greatest(F.least(F.size(own), F.size(other)), F.lit(1))
 
 
-def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
+def notice_pairs(spark: SparkSession) -> dict[int, list[str]]:
+    """For each size of windows, the word pairs of the licence notices to look for; other text agrees with none."""
+    known = notices(spark).where(F.col("family") != NONE).select(F.size("words").alias("size"), pairs(F.col("words")).alias("pairs")).collect()
+    return {size: sorted({pair for row in known if size > WINDOWS[0] or row["size"] <= size for pair in row["pairs"]}) for size in WINDOWS}
+
+
+def windows(found: Column, known: dict[int, list[str]]) -> Column:
+    """The windows of a line's words around the word pairs in ``known``; a shorter line is its own window.
+
+    Windows overlap by half, and the last one ends with the line.
+    """
+
+    def of_size(size: int) -> Column:
+        step = size // 2
+        places = F.transform(pairs(found), lambda pair, k: F.when(pair.isin(known[size]), k))
+        hits = F.filter(places, lambda k: k.isNotNull())
+
+        def around(k: Column) -> Column:
+            begin = k - k % step
+            return F.array(*(F.greatest(F.least(start, F.size(found) - size), F.lit(0)) for start in (begin - step, begin)))
+
+        starts = F.array_distinct(F.flatten(F.transform(hits, around)))
+        return F.transform(starts, lambda start: F.slice(found, start + 1, size))
+
+    return F.array_distinct(F.concat(*map(of_size, WINDOWS)))
+
+
+def train(docs: DataFrame, known_pairs: dict[int, list[str]]) -> tuple[LogisticRegressionModel, float]:
     """The classifier and the calibrated cutoff for naming a family."""
     spark = docs.sparkSession
     known = notices(spark)
     size = F.size("words")
     parts = known.select("label", "words", F.explode(F.array_distinct(F.array(F.least(size, F.lit(5)), F.least(size, F.lit(9)), size))).alias("n"))
-    parts = parts.select("label", F.explode(F.transform(F.sequence(F.lit(1), size - F.col("n") + 1), lambda k: F.slice("words", k, F.col("n")))).alias("words"))
+    cut = F.transform(F.sequence(F.lit(1), size - F.col("n") + 1), lambda k: F.slice("words", k, F.col("n")))
+    parts = parts.select("label", (F.col("n") == size).alias("whole"), F.explode(cut).alias("words"))
     sample = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
-    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).select(words(F.col("line")).alias("words")).distinct()
+    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).select(words(F.col("line")).alias("words"))
+    lines = lines.union(lines.select(F.explode(windows(F.col("words"), known_pairs)))).distinct()
     licences = known.where(F.col("family") != NONE).agg(F.collect_list("words").alias("notices"))
     plain = (
         lines.crossJoin(F.broadcast(licences))  # one row, with all notices
         .where(~F.exists("notices", lambda notice: agreement(F.col("words"), notice) >= AGREEMENT / 2))
-        .select(F.lit(float(list(NOTICES).index(NONE))).alias("label"), "words")
+        .select(F.lit(float(list(NOTICES).index(NONE))).alias("label"), F.lit(False).alias("whole"), "words")
     )
-    examples = with_features(parts.union(plain)).withColumn("unseen", F.pmod(F.xxhash64("words"), F.lit(5)) == 0).cache()
+    # Whole notices are always learnt from: a family may have no others.
+    held = ~F.col("whole") & (F.pmod(F.xxhash64("words"), F.lit(5)) == 0)
+    examples = with_features(parts.union(plain)).withColumn("unseen", held).cache()
     model = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(examples.where(~F.col("unseen")))
     judged = model.transform(examples.where("unseen")).select((F.col("prediction") == F.col("label")).alias("right"), F.array_max(vector_to_array("probability")).alias("sure"))
     cutoffs = [k / 20 for k in range(8, 20)]
@@ -135,12 +170,15 @@ def find_licences(docs: DataFrame) -> DataFrame:
     ``family`` is a key of NOTICES other than ``none``. Null and empty texts have no
     notice; repeated rows are reported each by itself; other columns are ignored.
     """
-    model, cutoff = train(docs)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-    read = with_features(lines.withColumn("words", words(F.col("notice"))).where(F.size("words") > 0))
+    known = notice_pairs(docs.sparkSession)
+    model, cutoff = train(docs, known)
+    lines = docs.withColumn("row", F.monotonically_increasing_id()).select(
+        "doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "notice")
+    )
+    read = lines.withColumn("words", words(F.col("notice"))).withColumn("words", F.explode(windows(F.col("words"), known)))
     names = list(NOTICES)
     judged = (
-        model.setProbabilityCol("probabilities").transform(read)
+        model.setProbabilityCol("probabilities").transform(with_features(read))
         .where(F.col("prediction") != names.index(NONE))
         .withColumn("guess", F.get(F.array(*map(F.lit, names)), F.col("prediction").cast("int")))
         .withColumn("probability", F.array_max(vector_to_array("probabilities")))
@@ -150,6 +188,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
         "agreement", F.array_max(F.transform("notices", lambda notice: agreement(F.col("words"), notice)))
     )
     sure = (F.col("probability") >= cutoff) & (F.col("agreement") >= AGREEMENT)
-    return compared.where(F.col("agreement") > 0).select(
-        "doc_id", (F.col("line") + 1).alias("line"), F.when(sure, F.col("guess")).otherwise(UNKNOWN).alias("family"), "probability", "agreement", "notice"
+    family = F.when(sure & (F.col("guess") != UNKNOWN), F.col("guess"))
+    rank = F.struct(family.isNotNull().alias("named"), "probability", "agreement", F.coalesce(family, F.lit(UNKNOWN)).alias("family"))
+    best = compared.where(F.col("agreement") > 0).groupBy("row", "line").agg(
+        F.max(rank).alias("best"), F.first("doc_id").alias("doc_id"), F.first("notice").alias("notice")
     )
+    return best.select("doc_id", (F.col("line") + 1).alias("line"), "best.family", "best.probability", "best.agreement", "notice")

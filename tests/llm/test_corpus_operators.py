@@ -283,6 +283,21 @@ def test_licence_families(spark, odd):
     assert [(r["doc_id"], r["line"], r["family"]) for r in sorted(found, key=lambda r: r["doc_id"])] == [(500, 2, "apache"), (501, 2, "mit"), (502, 2, "cc-by-nc")]
 
 
+def test_licence_notices_inside_longer_lines(spark):
+    notices = {
+        "apache": "Licensed under the Apache License, Version 2.0.",
+        "mit": "Released under the MIT License.",
+        "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+        "reserved": "All rights reserved.",
+        "gpl": "This work is licensed under the GNU General Public License, version 3.",
+    }
+    texts = [(n, f"{prose(n, before)}. {notice} {prose(n + 50, 45 - before)}") for before in (0, 13, 20, 45) for n, notice in enumerate(notices.values(), 10 * before)]
+    plain = [(1000 + k, prose(k, 60)) for k in range(50)]
+    found = license_scan.find_licences(table(spark, texts + plain)).collect()
+    assert {r["doc_id"]: r["family"] for r in found} == {10 * before + k: family for before in (0, 13, 20, 45) for k, family in enumerate(notices)}
+    assert len(found) == len(texts)
+
+
 def test_url_rules(spark):
     urls = [f"http://{'bad' if k % 4 == 0 else 'fine'}.example.org/{k}/shop?ref=1" for k in range(200)]
     urls += ["HTTP://WWW.Example.COM/en/x", "http://a.net/es/1", None, "no address", "http://example.com", "http://notexample.com/en/"]
