@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logsift.llm.decontamination import find_benchmark_passages
 from logsift.llm.encoding import tokenizer_file
+from logsift.llm.languages import identify_languages
 from logsift.llm.license_scan import find_licences
 from logsift.llm.line_chunks import drop_repeated_chunks
 from logsift.llm.packing import pack
@@ -90,3 +91,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, and whether no model could learn from its label."""
     scored = classify_quality(documents(spark, root), table(spark, root, "labels"), metadata_column="n_chars")
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language as its text tells it, and whether no model could learn from its label."""
+    found = identify_languages(documents(spark, root))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
