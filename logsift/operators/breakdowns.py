@@ -54,6 +54,11 @@ def status_class_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def bytes_served() -> F.Column:
+    """The sum of known sizes, 0 when none is known; a decimal, as sizes may add up to more than 64 bits."""
+    return F.coalesce(F.sum(F.col("content_size").cast("decimal(19,0)")), F.lit(0)).cast("decimal(38,0)").alias("bytes")
+
+
 def hourly_bytes(df: DataFrame) -> DataFrame:
     """Per wall-clock hour (NULL hour included): requests and bytes served
     (the sum of known sizes, 0 when none is known)."""
@@ -62,7 +67,7 @@ def hourly_bytes(df: DataFrame) -> DataFrame:
         .groupBy("hour")
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.coalesce(F.sum("content_size"), F.lit(0)).cast("bigint").alias("bytes"),
+            bytes_served(),
         )
     )
 
@@ -75,7 +80,7 @@ def top_bandwidth_paths(df: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     if k <= 0:
         raise ValueError(f"k must be positive, got {k}")
     per_path = df.groupBy("path").agg(
-        F.coalesce(F.sum("content_size"), F.lit(0)).cast("bigint").alias("bytes"),
+        bytes_served(),
         F.count(F.lit(1)).alias("requests"),
     )
     order = [F.desc("bytes"), F.asc("path")]

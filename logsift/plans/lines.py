@@ -7,15 +7,18 @@ one projection; a report that reads one field evaluates one pattern.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import breakdowns as brk
 from logsift.operators import delivery as dlv
+from logsift.operators import incidents as inc
 from logsift.operators import origins as org
 from logsift.operators import parse as prs
 from logsift.operators import reports as rep
 from logsift.operators import servers as srv
-from logsift.plans import deliveries
+from logsift.operators import sharing as shr
 from logsift.plans.job import ingest_with_quarantine, merge_server_logs
 from logsift.plans.tables import access_lines, log_files
 from logsift.sources.storage import shared_scratch
@@ -165,9 +168,21 @@ def unified_request_log(spark: SparkSession, root: str) -> DataFrame:
     return merge_server_logs(spark, _lines(spark, root), log_files(spark, root), shared_scratch(spark, "merged-log"))
 
 
-def incremental_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The daily traffic summary, built up in a new store by one run per delivery."""
-    lines, store = _lines(spark, root, ("line", "shipped_at")), shared_scratch(spark, "daily-summary")
-    for date in deliveries.delivery_dates(lines):
-        deliveries.add_delivery(spark, lines, date, store)
-    return deliveries.daily_summary(spark, store)
+def error_bursts(spark: SparkSession, root: str, min_level: int = 5) -> DataFrame:
+    """When each web server began and stopped answering mostly with errors."""
+    return inc.error_bursts(unified_request_log(spark, root), min_level)
+
+
+def undated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines without a readable time, with the times between which they were written."""
+    return inc.undated_lines(_lines(spark, root))
+
+
+def shareable_requests(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """A new request table for outsiders, with pseudonyms and without rare paths.
+
+    Without a ``secret`` a new one is drawn, so clients can't be compared with those of other runs.
+    """
+    table = shared_scratch(spark, "shareable-requests")
+    shr.shareable_requests(_parsed(spark, root), secret or secrets.token_hex()).write.parquet(table)
+    return spark.read.parquet(table)

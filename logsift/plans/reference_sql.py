@@ -25,7 +25,7 @@ _FIELDS = rf"""
 
 # Every access_lines row with its parsed fields (blank lines included).
 ALL_PARSED = f"""(
-  SELECT log_file, line_no, line, blank, host,
+  SELECT log_file, line_no, line, shipped_at, blank, host,
     try_strptime(
       substr(stamp, 8, 4) || '-'
       || lpad(CAST(list_position({_MONTHS}, lower(substr(stamp, 4, 3))) AS VARCHAR), 2, '0')
@@ -34,7 +34,7 @@ ALL_PARSED = f"""(
     path,
     TRY_CAST(nullif(status_text, '') AS INTEGER) AS status,
     CASE WHEN regexp_full_match(size_text, '[0-9]+') THEN TRY_CAST(size_text AS BIGINT) END AS content_size
-  FROM (SELECT log_file, line_no, coalesce(line, '') AS line, {_FIELDS} FROM access_lines)
+  FROM (SELECT log_file, line_no, coalesce(line, '') AS line, shipped_at, {_FIELDS} FROM access_lines)
 )"""
 
 # The non-blank lines, parsed: the input of every line report.
@@ -265,14 +265,14 @@ FROM requests GROUP BY 1"""
 
 HOURLY_BYTES = """
 SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS requests,
-       CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes
+       CAST(coalesce(sum(content_size), 0) AS DECIMAL(38,0)) AS bytes
 FROM requests GROUP BY 1"""
 
 TOP_BANDWIDTH_PATHS = """
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY bytes DESC, path ASC) AS INTEGER) AS position,
          path, bytes, requests
-  FROM (SELECT path, CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes, count(*) AS requests
+  FROM (SELECT path, CAST(coalesce(sum(content_size), 0) AS DECIMAL(38,0)) AS bytes, count(*) AS requests
         FROM requests GROUP BY path))
 WHERE position <= 5"""
 
@@ -324,12 +324,43 @@ LINE_FREQUENCIES = f"""
 SELECT 'frequentHosts' AS report, host AS label, count(*) AS count FROM {PARSED} GROUP BY host
 UNION ALL SELECT 'frequentPath', path, count(*) FROM {PARSED} GROUP BY path"""
 
+# The instant that a line's stamp and its offset name.
+_WITH_INSTANTS = f"""(
+SELECT *, "timestamp" - to_minutes((o[1:1] || '1')::INT * (o[2:3]::INT * 60 + o[4:5]::INT)) AS requested_at
+FROM (SELECT *, nullif(regexp_extract(line, '\\[[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9:]{{8}} ([+-][0-9]{{4}})\\]', 1), '') AS o FROM {PARSED}))"""
+
 UNIFIED_REQUEST_LOG = f"""
-SELECT log_file, line_no, server,
-  "timestamp" - to_minutes((o[1:1] || '1')::INT * (o[2:3]::INT * 60 + o[4:5]::INT)) AS requested_at,
-  host, path, status, content_size
-FROM (SELECT DISTINCT *, nullif(regexp_extract(line, '\\[[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9:]{{8}} ([+-][0-9]{{4}})\\]', 1), '') AS o FROM {PARSED})
-LEFT JOIN log_files USING (log_file)"""
+SELECT log_file, line_no, server, requested_at, host, path, status, content_size
+FROM (SELECT DISTINCT * EXCLUDE (shipped_at) FROM {_WITH_INSTANTS}) LEFT JOIN log_files USING (log_file)"""
+
+# Every minute of each server, with its level as a running sum less the lowest one so far.
+ERROR_BURSTS = f"""
+WITH m AS (SELECT server, date_trunc('minute', requested_at) AS minute, count(*) FILTER (status <> 200) AS errors, count(*) AS requests
+  FROM ({UNIFIED_REQUEST_LOG}) WHERE server IS NOT NULL AND requested_at IS NOT NULL AND status IS NOT NULL GROUP BY ALL),
+every AS (SELECT server, unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute FROM m GROUP BY server),
+s AS (SELECT server, minute, coalesce(errors, 0) AS errors, coalesce(requests, 0) AS requests,
+  sum(coalesce(2 * errors - requests, 0) - 1) OVER (PARTITION BY server ORDER BY minute) AS total FROM every LEFT JOIN m USING (server, minute)),
+l AS (SELECT *, total - least(0, min(total) OVER (PARTITION BY server ORDER BY minute)) AS level FROM s),
+g AS (SELECT *, count(*) FILTER (level = 0) OVER (PARTITION BY server ORDER BY minute) AS spell FROM l),
+p AS (SELECT server, spell, min(minute) AS burst_start, arg_max(minute, (level, -epoch(minute))) AS burst_end, max(level) AS peak_level
+  FROM g WHERE level > 0 GROUP BY ALL HAVING max(level) >= 5)
+SELECT p.server, burst_start, burst_end, peak_level::BIGINT, sum(errors)::BIGINT AS errors, sum(requests)::BIGINT AS requests
+FROM p JOIN g ON g.server = p.server AND minute BETWEEN burst_start AND burst_end GROUP BY ALL"""
+
+STREAMING_VISITS = f"""
+WITH r AS (SELECT host, requested_at AS t FROM {_WITH_INSTANTS}
+  WHERE requested_at IS NOT NULL AND shipped_at::TIMESTAMP <= requested_at + INTERVAL 1 HOUR),
+f AS (SELECT host, t, coalesce(t - lag(t) OVER (PARTITION BY host ORDER BY t) >= INTERVAL 30 MINUTE, true) AS begins FROM r),
+v AS (SELECT host, t, count(*) FILTER (begins) OVER (PARTITION BY host ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM f)
+SELECT host, min(t) AS visit_start, max(t) AS visit_end, count(*) AS requests FROM v GROUP BY host, visit"""
+
+UNDATED_LINES = f"""
+WITH d AS (SELECT log_file, line_no, "timestamp" AS t FROM {PARSED} WHERE "timestamp" IS NOT NULL),
+u AS (SELECT row_number() OVER () AS n, log_file, line_no, line FROM {PARSED} WHERE "timestamp" IS NULL),
+a AS (SELECT u.*, max(t) AS written_after FROM u LEFT JOIN d ON d.log_file = u.log_file AND d.line_no < u.line_no GROUP BY ALL)
+SELECT a.log_file, a.line_no, line, written_after, arg_min(t, (d.line_no, t)) AS written_before
+FROM a LEFT JOIN d ON d.log_file = a.log_file AND d.line_no > a.line_no AND (written_after IS NULL OR t >= written_after)
+GROUP BY a.n, a.log_file, a.line_no, line, written_after"""
 
 HOST_PEAK_RATE = """
 WITH c AS (SELECT host, "timestamp" AS t, count(*) OVER (

@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import approx as apx
 from logsift.operators import breakdowns as brk
+from logsift.operators import networks as net
 from logsift.operators import reports as rep
+from logsift.operators import summaries as smr
+from logsift.operators import templates as tpl
 from logsift.operators import timeseries as ts
 from logsift.plans.tables import requests
+from logsift.sources.storage import shared_scratch
 
 
 def content_size_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -185,3 +189,27 @@ def host_retention(spark: SparkSession, root: str) -> DataFrame:
 def host_peak_rate(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
     """Each host's largest number of requests within a minute, and when that burst starts."""
     return ts.host_peak_rate(requests(spark, root), seconds)
+
+
+def response_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and extreme response sizes per hour and day, from one stored sketch per hour."""
+    store = shared_scratch(spark, "hourly-sizes")
+    smr.store_hourly_sizes(requests(spark, root), store)
+    return smr.response_size_percentiles(spark, store)
+
+
+def weekly_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """For each day, the week's hosts, those who came back and those who didn't, from one stored sketch per day."""
+    store = shared_scratch(spark, "daily-hosts")
+    smr.store_daily_hosts(requests(spark, root), store)
+    return smr.weekly_visitors(spark, store)
+
+
+def heavy_networks(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """The IPv4 networks of any size that send much of the traffic beyond their own heavy parts."""
+    return net.heavy_networks(requests(spark, root), share)
+
+
+def path_templates(spark: SparkSession, root: str, max_values: int = tpl.MAX_VALUES) -> DataFrame:
+    """Requests and distinct paths per kind of page, with ids and other varying parts folded."""
+    return tpl.path_templates(requests(spark, root), max_values)
