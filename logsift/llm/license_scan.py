@@ -1,82 +1,194 @@
 """Find licence notices with a trained paragraph classifier.
 
-Logistic regression on hashed word n-grams tells the licence families, general licence
-wording and ordinary text apart. It learns from parts of well-known notices and from a
-bounded sample of the corpus. A family is named only if its probability is above a cutoff
-calibrated on parts that training did not see, and if the paragraph also agrees with a
-notice of that family word by word; other licence wording is reported as ``unknown``.
-
-A paragraph is a line of a text. Since other words around a notice would drown it, overlapping
-windows of a line are classified, and the best one speaks for the line. Everything is built from DataFrame functions and Spark's own
-feature and model transformers.
+Logistic regression on hashed words and word pairs learns from well-known notices, from ordinary
+sentences that use the same words, and from a bounded sample of the corpus. A paragraph is a line of a
+text. Each of its words adds the weights of itself and of its pair with the word before, and the
+stretch with the highest sum is the passage that speaks for a licence, wherever it stands in the line.
+A second model tells the families apart. It names one only if it is surer than a cutoff calibrated on
+parts that training did not see, and if no notice of another family has more in common with the
+passage. Other licence wording is reported as ``unknown``, and passages that only share a few words
+with a notice aren't reported.
+
+Everything is built from DataFrame functions and Spark's own feature and model transformers.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.llm.tables import stored
+
 #: Ordinary text, and licence wording of no known family.
 NONE, UNKNOWN = "none", "unknown"
 
-#: Common notices of each licence family.
+#: Common notices of each licence family, a sentence or less each.
 NOTICES = {
+    "agpl": ["GNU Affero General Public License", "licensed under the GNU Affero General Public License, version 3"],
     "apache": [
         "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License 2.0",
+        "you may not use this file except in compliance with the License",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Use of this source code is governed by a BSD-style license",
-        "Released under the BSD License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice",
+        "governed by a BSD-style license",
+        "the BSD License",
+        "the 3-Clause BSD License",
     ],
     "cc-by": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "licensed under a Creative Commons Attribution 4.0 International License",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
         "Licensed under CC BY 4.0",
         "Licensed under CC BY-SA 4.0",
     ],
     "cc-by-nc": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
         "Licensed under CC BY-NC 4.0",
         "Licensed under CC BY-NC-SA 4.0",
     ],
+    "cc0": ["CC0 1.0 Universal", "dedicated to the public domain under CC0", "has waived all copyright and related or neighboring rights to this work"],
+    "epl": ["the Eclipse Public License", "made available under the terms of the Eclipse Public License 2.0"],
     "gpl": [
-        "This work is licensed under the GNU General Public License, version 3",
+        "GNU General Public License",
+        "licensed under the GNU General Public License, version 3",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "You should have received a copy of the GNU General Public License along with this program",
     ],
+    "isc": ["the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "lgpl": ["GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
     "mit": [
-        "Released under the MIT License",
-        "Licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "the MIT License",
+        "licensed under MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     ],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "reserved": ["All rights reserved", "Copyright. All rights reserved"],
+    "mpl": ["the Mozilla Public License", "subject to the terms of the Mozilla Public License, v. 2.0"],
+    "reserved": ["All rights reserved"],
+    "unlicense": ["free and unencumbered software released into the public domain", "the Unlicense"],
     UNKNOWN: [
         "Licensed under the terms of the license agreement",
         "This work is licensed under its own license, version 1",
         "Released under a custom license",
         "See the license file for the terms of use and redistribution",
         "Permission to use, copy and modify is granted under the following terms",
-    ],
-    NONE: [
-        "The committee will meet again on Monday to talk about the new school",
-        "You can use this page to find all of the trains that stop here",
-        "She was free to go and took a copy of the book with her",
+        "This software is distributed under the Example Public License",
+        "Use of this program is subject to the vendor license",
     ],
 }
 
-FEATURES = 1 << 12
-#: Documents whose lines stand for ordinary text in training.
-SAMPLE_DOCUMENTS = 300
-#: Least share of word pairs that a paragraph has in common with a notice, by the shorter of them.
+#: Identifiers after ``SPDX-License-Identifier:``, by family.
+IDENTIFIERS = {
+    "agpl": ["AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "apache": ["Apache-2.0"],
+    "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
+    "cc-by": ["CC-BY-4.0", "CC-BY-SA-4.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0", "CC-BY-NC-SA-4.0"],
+    "cc0": ["CC0-1.0"],
+    "epl": ["EPL-1.0", "EPL-2.0"],
+    "gpl": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "isc": ["ISC"],
+    "lgpl": ["LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+    "mit": ["MIT"],
+    "mpl": ["MPL-2.0"],
+    "unlicense": ["Unlicense"],
+}
+
+#: Ordinary sentences with words that notices use as well.
+ORDINARY = [
+    "The committee will meet again on Monday to talk about the new school",
+    "You can use this page to find all of the trains that stop here",
+    "She was free to go and took a copy of the book with her",
+    "Entry is free of charge for all children under twelve",
+    "The tour is open free of charge to any person who asks at the desk",
+    "Anyone may visit the museum free of charge on the first Sunday of the month",
+    "Any person obtaining a ticket at the door must pay the full price",
+    "Permission was granted to build a new road through the village",
+    "Permission is granted to pupils who want to leave early",
+    "He asked for permission to use the kitchen and was granted it",
+    "The loan is granted provided that the following conditions are met by the buyer",
+    "A room is yours for the night provided that the following conditions are met",
+    "The following conditions are met in most large cities",
+    "Guests may use the pool provided that they follow the rules",
+    "The hall is used with or without heating in the winter",
+    "They sell coffee with or without milk and sugar",
+    "The general public was not admitted to the hearing",
+    "The general public can visit the gardens from April on",
+    "The general said that the public had a right to know",
+    "Public transport is free for members of the foundation",
+    "The new version of the play was better than the last one",
+    "Version 2.0 of the map shows all the mountain paths",
+    "Version 3 of the game adds new levels and a faster engine",
+    "Install the software and restart the computer to use the new version",
+    "This software helps you to keep track of all your files",
+    "The software is sold in stores and comes with a printed manual",
+    "She lost her driving license on the way to work",
+    "You need a fishing license to use the lake in summer",
+    "The city issued a license to open a bar in the old station",
+    "His license was taken away for a year after the accident",
+    "The company reserved a table for all of its guests",
+    "All seats in the first two rows are reserved for the press",
+    "All rights of way are marked on the map",
+    "Human rights groups asked the court to hear the case",
+    "Women won equal rights after a long struggle",
+    "The Apache people lived in the mountains of the southwest",
+    "The helicopter was an Apache of the latest model",
+    "She studied physics at MIT before moving to Berlin",
+    "MIT students built a solar car that crossed the country",
+    "A mission to the eclipse left the public with questions",
+    "The total eclipse drew the public to the beaches",
+    "The movie was released under a different name in Europe",
+    "The prisoners were released under strict terms",
+    "The film was released to the public in the spring",
+    "The house stands on land that is in the public domain of the town",
+    "The creative team met to talk about the common goals of the work",
+    "The House of Commons voted on the attribution of the funds",
+    "A work of art can change how people see their city",
+    "This work was carried out by students of the local school",
+    "The terms of the agreement were published in the newspaper",
+    "Under the terms of the treaty both countries keep their borders",
+    "The report was published by the foundation last year",
+    "Use of the car park is limited to two hours",
+    "The redistribution of land changed the country for good",
+    "The source of the river lies in a forest in the north",
+    "Binary stars move around each other in regular orbits",
+    "He wrote the code on a piece of paper and kept a copy of it",
+    "The above notice was put up at the door of the town hall",
+    "Read the notice at the entrance and keep a copy of your ticket",
+    "No person may enter the site except in the company of a guide",
+    "You may not use the lift in case of fire",
+    "You may obtain a map of the park at the entrance",
+    "The rules are subject to change and the prices as well",
+    "Rights and duties of the members are listed in the statute",
+    "The purpose of the visit was to look at the new school",
+    "The fee for any purpose other than study is ten euros",
+]
+
+FEATURES = 1 << 15
+#: What every word takes off a passage's sum, so that words which say nothing end it.
+DRIFT = 0.5
+#: About how many documents' lines stand for ordinary text in training, chosen by a hash of their ids.
+SAMPLE_DOCUMENTS = 100
+#: Words of the parts that ordinary text is cut into for training, as notices and passages are short as well.
+ORDINARY_PARTS = (5, 9, 24)
+#: Least share of a notice's word pairs that a passage must have to be named after its family.
 AGREEMENT = 0.6
-#: Words in the windows of a line: short ones for notices of a few words, long ones for whole sentences.
-#: The shortest only look for notices that fit in, as a few words of a longer one say too little.
-WINDOWS = (4, 8, 24)
+#: Least share of right guesses among unseen parts of notices that are as sure as the cutoff.
+RIGHT = 0.9
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once for each row, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def words(text: Column) -> Column:
@@ -86,111 +198,162 @@ def words(text: Column) -> Column:
 
 
 def pairs(found: Column) -> Column:
-    """Neighbouring words, joined."""
-    return F.zip_with(found, F.slice(found, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
+    """Distinct neighbouring words, joined; a single word is its own pair."""
 
+    def joined(found: Column) -> Column:
+        both = F.zip_with(found, F.slice(found, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
+        return F.array_distinct(F.when(F.size(found) > 1, F.filter(both, lambda pair: pair.contains(" "))).otherwise(found))
 
-def with_features(df: DataFrame) -> DataFrame:
-    """Add ``features``, the hashed words and word pairs of ``words``, at unit length."""
-    grams = df.withColumn("grams", F.concat("words", pairs(F.col("words"))))
-    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="hashed").transform(grams)
-    return Normalizer(inputCol="hashed", outputCol="features").transform(hashed).drop("grams", "hashed")
+    return _with(found, joined)
 
 
-def notices(spark: SparkSession) -> DataFrame:
-    """``family``, its number ``label``, and the ``words`` of each notice."""
-    rows = [(family, float(k), text) for k, (family, texts) in enumerate(NOTICES.items()) for text in texts]
-    return spark.createDataFrame(rows, "family string, label double, text string").withColumn("words", words(F.col("text")))
-
-
-def agreement(found: Column, notice: Column) -> Column:
-    """Share of word pairs in common, by the shorter of both; single words count as their own pair."""
-    own, other = (F.array_distinct(F.when(F.size(w) > 1, pairs(w)).otherwise(w)) for w in (found, notice))
-    return F.size(F.array_intersect(own, other)) / F.greatest(F.least(F.size(own), F.size(other)), F.lit(1))
-
+def _buckets(found: Column, k: Column) -> tuple[Column, Column]:
+    """The features of word ``k``: its own, and that of its pair with the word before."""
+    own, last = F.get(found, k), F.coalesce(F.get(found, k - 1), F.lit(""))
+    return F.pmod(F.hash(own), F.lit(FEATURES)), F.pmod(F.hash(last, own), F.lit(FEATURES))
 
-def notice_pairs(spark: SparkSession) -> dict[int, list[str]]:
-    """For each size of windows, the word pairs of the licence notices to look for; other text agrees with none."""
-    known = notices(spark).where(F.col("family") != NONE).select(F.size("words").alias("size"), pairs(F.col("words")).alias("pairs")).collect()
-    return {size: sorted({pair for row in known if size > WINDOWS[0] or row["size"] <= size for pair in row["pairs"]}) for size in WINDOWS}
 
+def _numbers(found: Column) -> Column:
+    """All features of some words, as strings."""
+    both = _with(found, lambda found: F.transform(found, lambda _, k: F.array(*_buckets(found, k))))
+    return F.flatten(both).cast("array<string>")
 
-def windows(found: Column, known: dict[int, list[str]]) -> Column:
-    """The windows of a line's words around the word pairs in ``known``; a shorter line is its own window.
 
-    Windows overlap by half, and the last one ends with the line.
-    """
+def notices(spark: SparkSession) -> DataFrame:
+    """``family`` and ``words`` of each notice and identifier."""
+    rows = [(family, text) for family, texts in NOTICES.items() for text in texts]
+    rows += [(family, f"SPDX-License-Identifier: {name}") for family, names in IDENTIFIERS.items() for name in names]
+    return spark.createDataFrame(rows, "family string, text string").select("family", words(F.col("text")).alias("words"))
 
-    def of_size(size: int) -> Column:
-        step = size // 2
-        places = F.transform(pairs(found), lambda pair, k: F.when(pair.isin(known[size]), k))
-        hits = F.filter(places, lambda k: k.isNotNull())
 
-        def around(k: Column) -> Column:
-            begin = k - k % step
-            return F.array(*(F.greatest(F.least(start, F.size(found) - size), F.lit(0)) for start in (begin - step, begin)))
+def sample_lines(docs: DataFrame) -> DataFrame:
+    """``words`` of the lines of about SAMPLE_DOCUMENTS documents, read where they are."""
+    steps = 1 << 30
+    share = min(steps, steps * SAMPLE_DOCUMENTS // max(docs.count(), 1) + 1)
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share)
+    lines = chosen.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+    return lines.select(words(F.col("line")).alias("words")).where("size(words) > 0")
 
-        starts = F.array_distinct(F.flatten(F.transform(hits, around)))
-        return F.transform(starts, lambda start: F.slice(found, start + 1, size))
 
-    return F.array_distinct(F.concat(*map(of_size, WINDOWS)))
+@dataclass
+class LicenceModel:
+    families: list[str]
+    vectors: CountVectorizerModel
+    weights: list[float]  # of each feature, for a licence against ordinary text
+    intercept: float
+    family_model: LogisticRegressionModel
+    cutoff: float
 
 
-def train(docs: DataFrame, known_pairs: dict[int, list[str]]) -> tuple[LogisticRegressionModel, float]:
-    """The classifier and the calibrated cutoff for naming a family."""
-    spark = docs.sparkSession
+def train(docs: DataFrame) -> LicenceModel:
+    """Both classifiers, and the calibrated cutoff for naming a family."""
+    spark, families = docs.sparkSession, [*NOTICES, NONE]
     known = notices(spark)
     size = F.size("words")
-    parts = known.select("label", "words", F.explode(F.array_distinct(F.array(F.least(size, F.lit(5)), F.least(size, F.lit(9)), size))).alias("n"))
+    sizes = F.array_distinct(F.array(F.least(size, F.lit(5)), F.least(size, F.lit(9)), size))
     cut = F.transform(F.sequence(F.lit(1), size - F.col("n") + 1), lambda k: F.slice("words", k, F.col("n")))
-    parts = parts.select("label", (F.col("n") == size).alias("whole"), F.explode(cut).alias("words"))
-    sample = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
-    lines = sample.select(F.explode(F.split("text", "\n")).alias("line")).select(words(F.col("line")).alias("words"))
-    lines = lines.union(lines.select(F.explode(windows(F.col("words"), known_pairs)))).distinct()
-    licences = known.where(F.col("family") != NONE).agg(F.collect_list("words").alias("notices"))
-    plain = (
-        lines.crossJoin(F.broadcast(licences))  # one row, with all notices
-        .where(~F.exists("notices", lambda notice: agreement(F.col("words"), notice) >= AGREEMENT / 2))
-        .select(F.lit(float(list(NOTICES).index(NONE))).alias("label"), F.lit(False).alias("whole"), "words")
-    )
+    parts = known.select("family", "words", F.explode(sizes).alias("n")).select("family", (F.col("n") == size).alias("whole"), F.explode(cut).alias("words"))
+    ordinary = spark.createDataFrame([(text,) for text in ORDINARY], "text string").select(words(F.col("text")).alias("words"))
+    licences = F.broadcast(known.agg(F.collect_set(pairs(F.col("words"))).alias("notices")))  # one row
+    sample = sample_lines(docs).crossJoin(licences)
+    is_notice = _with(pairs(F.col("words")), lambda own: F.exists("notices", lambda notice: _share(own, notice) >= AGREEMENT / 2))
+    sample = ordinary.union(sample.where(~is_notice).select("words"))
+
+    def in_parts(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(n)), lambda k: F.slice("words", k, n))
+
+    every = F.explode(F.concat(*map(in_parts, ORDINARY_PARTS)))
+    plain = sample.select(F.lit(NONE).alias("family"), F.lit(False).alias("whole"), every.alias("words"))
     # Whole notices are always learnt from: a family may have no others.
     held = ~F.col("whole") & (F.pmod(F.xxhash64("words"), F.lit(5)) == 0)
-    examples = with_features(parts.union(plain)).withColumn("unseen", held).cache()
-    model = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(examples.where(~F.col("unseen")))
-    judged = model.transform(examples.where("unseen")).select((F.col("prediction") == F.col("label")).alias("right"), F.array_max(vector_to_array("probability")).alias("sure"))
+    label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
+    examples = parts.union(plain).select(
+        label.alias("family"), (F.col("family") != NONE).cast("double").alias("licence"), held.alias("unseen"), _numbers(F.col("words")).alias("numbers")
+    )
+    examples = stored(examples, "licence-examples")
+    vectors = CountVectorizer(inputCol="numbers", outputCol="features", vocabSize=FEATURES).fit(examples)
+    examples = vectors.transform(examples).coalesce(4).cache()
+    seen = examples.where(~F.col("unseen"))
+    licence = LogisticRegression(labelCol="licence", maxIter=30, regParam=2e-3).fit(seen)
+    weights = [0.0] * FEATURES
+    for number, weight in zip(vectors.vocabulary, licence.coefficients.toArray()):
+        weights[int(number)] = round(float(weight), 4)
+    family = LogisticRegression(labelCol="family", maxIter=30, regParam=1e-3, family="multinomial").fit(seen)
+    judged = family.transform(examples.where("unseen and licence = 1")).select((F.col("prediction") == F.col("family")).alias("right"), F.array_max(vector_to_array("probability")).alias("sure"))
     cutoffs = [k / 20 for k in range(8, 20)]
     row = judged.agg(*(F.avg(F.when(F.col("sure") >= t, F.col("right").cast("int"))).alias(str(k)) for k, t in enumerate(cutoffs))).first()
     examples.unpersist()
-    return model, next((t for t, share in zip(cutoffs, row) if share is not None and share >= 0.99), cutoffs[-1])
+    cutoff = next((t for t, share in zip(cutoffs, row) if share is not None and share >= RIGHT), cutoffs[-1])
+    return LicenceModel(families, vectors, weights, float(licence.intercept), family, cutoff)
+
+
+def _share(found: Column, notice: Column) -> Column:
+    """Share of a notice's word pairs that are among others."""
+    return F.size(F.array_intersect(found, notice)) / F.size(notice)
+
+
+def best_passage(found: Column, weights: list[float]) -> Column:
+    """The neighbouring words with the highest sum of weights: that sum as ``evidence``, and ``words``, with one more on either side."""
+    table = F.from_json(F.lit(json.dumps(weights)), "array<double>")  # computed once, when the job is planned
+
+    def weight(_: Column, k: Column, found: Column) -> Column:
+        own, pair = _buckets(found, k)
+        return F.get(table, own) + F.get(table, pair) - DRIFT
+
+    def add(run: Column, weight: Column) -> Column:
+        total, number = run["total"] + weight, run["number"] + 1
+        better = total - run["low"] > run["best"]
+        return F.struct(
+            number.alias("number"),
+            total.alias("total"),
+            F.least(run["low"], total).alias("low"),
+            F.when(total < run["low"], number).otherwise(run["low_at"]).alias("low_at"),
+            F.greatest(run["best"], total - run["low"]).alias("best"),
+            F.when(better, run["low_at"]).otherwise(run["first"]).alias("first"),
+            F.when(better, number).otherwise(run["last"]).alias("last"),
+        )
+
+    names = {"number": 0, "total": 0.0, "low": 0.0, "low_at": 0, "best": 0.0, "first": 0, "last": 0}
+    start = F.struct(*(F.lit(value).alias(name) for name, value in names.items()))
+
+    def passage(found: Column) -> Column:
+        run = F.aggregate(F.transform(found, lambda w, k: weight(w, k, found)), start, add)
+
+        def described(run: Column) -> Column:
+            begin, size = F.greatest(run["first"], F.lit(1)), run["last"] - run["first"]
+            return F.struct((run["best"] + DRIFT * size).alias("evidence"), F.slice(found, begin, run["last"] - begin + 2).alias("words"))
+
+        return _with(run, described)
+
+    return _with(found, passage)
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 1), ``family``, ``probability``, ``agreement`` and ``notice`` of each licence line.
 
-    ``family`` is a key of NOTICES other than ``none``. Null and empty texts have no
-    notice; repeated rows are reported each by itself; other columns are ignored.
+    ``family`` is a key of NOTICES. A line with several notices is reported once, for the most
+    evident passage. Null and empty texts have no notice; repeated rows are reported each by
+    itself; other columns are ignored.
     """
-    known = notice_pairs(docs.sparkSession)
-    model, cutoff = train(docs, known)
-    lines = docs.withColumn("row", F.monotonically_increasing_id()).select(
-        "doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "notice")
+    model = train(docs)
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
+    read = lines.withColumn("passage", best_passage(words(F.col("notice")), model.weights)).where(F.col("passage.evidence") > -model.intercept)
+    numbered = read.select("doc_id", "line", "notice", "passage.words", _numbers(F.col("passage.words")).alias("numbers"))
+    names = F.array(*map(F.lit, model.families))
+    judged = model.family_model.setProbabilityCol("probabilities").transform(model.vectors.transform(numbered)).select(
+        "doc_id", "line", "notice", "words", F.get(names, F.col("prediction").cast("int")).alias("guess"), F.array_max(vector_to_array("probabilities")).alias("probability")
     )
-    read = lines.withColumn("words", words(F.col("notice"))).withColumn("words", F.explode(windows(F.col("words"), known)))
-    names = list(NOTICES)
-    judged = (
-        model.setProbabilityCol("probabilities").transform(with_features(read))
-        .where(F.col("prediction") != names.index(NONE))
-        .withColumn("guess", F.get(F.array(*map(F.lit, names)), F.col("prediction").cast("int")))
-        .withColumn("probability", F.array_max(vector_to_array("probabilities")))
-    )
-    by_family = notices(docs.sparkSession).groupBy(F.col("family").alias("guess")).agg(F.collect_list("words").alias("notices"))
-    compared = judged.join(F.broadcast(by_family), "guess").withColumn(
-        "agreement", F.array_max(F.transform("notices", lambda notice: agreement(F.col("words"), notice)))
-    )
-    sure = (F.col("probability") >= cutoff) & (F.col("agreement") >= AGREEMENT)
-    family = F.when(sure & (F.col("guess") != UNKNOWN), F.col("guess"))
-    rank = F.struct(family.isNotNull().alias("named"), "probability", "agreement", F.coalesce(family, F.lit(UNKNOWN)).alias("family"))
-    best = compared.where(F.col("agreement") > 0).groupBy("row", "line").agg(
-        F.max(rank).alias("best"), F.first("doc_id").alias("doc_id"), F.first("notice").alias("notice")
+    known = notices(docs.sparkSession).select("family", pairs(F.col("words")).alias("pairs"))
+    known = F.broadcast(known.agg(F.collect_list(F.struct("family", "pairs")).alias("notices")))  # one row
+
+    def compared(own: Column) -> Column:
+        return F.array_max(F.transform("notices", lambda n: F.struct(_share(own, n["pairs"]).alias("share"), F.size(n["pairs"]).alias("size"), n["family"].alias("family"))))
+
+    nearest = judged.where(F.col("guess") != NONE).crossJoin(known).withColumn("nearest", _with(pairs(F.col("words")), compared))
+    sure, alike = F.col("probability") >= model.cutoff, F.col("nearest.share") >= AGREEMENT
+    family = F.when(sure & alike & (F.col("nearest.family") == F.col("guess")), F.col("guess")).when(
+        alike | (sure & (F.col("guess") == UNKNOWN) & (F.col("nearest.share") > 0)), UNKNOWN
     )
-    return best.select("doc_id", (F.col("line") + 1).alias("line"), "best.family", "best.probability", "best.agreement", "notice")
+    return nearest.select(
+        "doc_id", (F.col("line") + 1).alias("line"), family.alias("family"), "probability", F.col("nearest.share").alias("agreement"), "notice"
+    ).where("family is not null")
