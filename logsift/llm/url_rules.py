@@ -3,7 +3,7 @@
 A URL's tokens are its host labels, the words of its path and its query keys. FP-growth finds
 token combinations that are frequent among pages labelled bad; a combination blocks if enough
 of the labelled pages that have it are bad. Combinations are matched through an inverted index
-from token to rule: a URL is blocked if it has as many of a rule's tokens as the rule lists.
+from token to rule: a URL is blocked if it has all tokens of a rule.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BAD = "bad page"  # no token has a blank
+from logsift.llm.tables import stored
 
 
 def url_parts(url: F.Column) -> tuple[F.Column, F.Column]:
@@ -30,7 +30,7 @@ def given_rule(host: F.Column, path: F.Column, rules: list[tuple[str, str]]) ->
     A rule is a verdict and a host with a path, such as ``("block", "example.com/en/")``.
     It fits the host and its subdomains if the path starts with the rule's.
     """
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in sorted(rules, key=lambda r: (len(r[1]), r[1].index("/"))):
         own_host, slash, own_path = rule.partition("/")
         fits = ((host == own_host) | host.endswith("." + own_host)) & path.startswith(slash + own_path)
@@ -51,48 +51,56 @@ def url_tokens(url: F.Column) -> F.Column:
     return F.array_distinct(F.concat(marked(host, r"\.", "h:"), marked(path, r"[^\p{L}0-9]+", "p:"), marked(keys, "&", "q:")))
 
 
-def mine_rules(pages: DataFrame, labels: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, min_pages: int = 20) -> DataFrame:
-    """``tokens``, ``confidence`` and ``support`` of the combinations that mark bad pages.
+def mine_rules(pages: DataFrame, labels: DataFrame, min_confidence: float = 0.6, min_pages: int = 20) -> DataFrame:
+    """``tokens``, ``confidence`` and ``support`` (in bad pages) of the combinations that mark bad pages.
 
-    A page is labelled by the row of ``labels`` with its id (the lowest ``quality`` if
-    there are several). ``min_support`` is the share of labelled pages that have the
-    combination and are bad; they must be ``min_pages`` at least, since fewer are easily
-    bad by chance. A rule is dropped if a part of it is at least as sure.
+    A page is labelled by the row of ``labels`` with its id (the lowest ``quality`` if there are
+    several), and counts once for each of its URLs. A combination must occur in ``min_pages`` bad pages,
+    since fewer are easily bad by chance; its confidence is the share of bad ones among all
+    labelled pages that have it. Tokens that occur in exactly the same bad pages are mined
+    as one, so a long URL that many pages share is one rule instead of one for each of its parts.
     """
     judged = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").alias("page_id")).agg(F.min("quality").alias("quality"))
-    baskets = pages.join(judged, "page_id").select(
-        F.concat(F.coalesce(url_tokens(F.col("url")), F.array().cast("array<string>")), F.when(F.col("quality") == 0, F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
+    known = pages.where("url is not null").select("page_id", "url").distinct().join(judged, "page_id")
+    known = stored(known.select("quality", F.xxhash64("page_id", "url").alias("page"), url_tokens(F.col("url")).alias("tokens")), "labelled-urls")
+    bad = known.where("quality = 0").select("page", F.explode("tokens").alias("token"))
+    same_pages = (F.count("*"), F.bit_xor("page"), F.sum(F.xxhash64("page").cast("decimal(38,0)")))
+    occurs = bad.groupBy("token").agg(*(column.alias(name) for column, name in zip(same_pages, ("pages", "mix", "sum"))))
+    folded = occurs.where(F.col("pages") >= min_pages).groupBy("pages", "mix", "sum").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    folded = stored(folded.select(F.col("tokens")[0].alias("token"), "tokens"), "url-token-groups")
+    baskets = bad.join(folded.select("token"), "token").groupBy("page").agg(F.collect_list("token").alias("items")).cache()
+    count = baskets.count()
+    if not count:
+        return pages.sparkSession.createDataFrame([], "tokens array<string>, confidence double, support long")
+    frequent = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_pages - 0.5) / count)).fit(baskets).freqItemsets
+    parts = frequent.select(F.array_sort("items").alias("set"), F.explode("items").alias("token")).join(folded, "token")
+    rules = stored(parts.groupBy("set").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("rule")).select("rule"), "url-rules")
+    baskets.unpersist()
+    tried = matching_rules(known, rules).groupBy("rule").agg(F.count("*").alias("all"), F.count_if(F.col("quality") == 0).alias("support"))
+    return tried.select(F.col("rule").alias("tokens"), (F.col("support") / F.col("all")).alias("confidence"), "support").where(
+        (F.col("confidence") >= min_confidence) & (F.col("support") >= min_pages)
     )
-    support = min(1.0, max(min_support, min_pages / max(baskets.count(), 1)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "support"
-    )
-    part = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"), F.explode("tokens").alias("token"))
-    shared = rules.withColumn("token", F.explode("tokens")).join(part, "token")
-    weaker = shared.where(
-        (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0) & (F.col("part_confidence") >= F.col("confidence"))
-    )
-    return rules.join(weaker.select("tokens").distinct(), "tokens", "left_anti")
+
+
+def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows of ``urls``, once for each ``rule`` (an array) whose words are all among their ``tokens``.
+
+    The inverted index lists each rule under its longest token, which is rarely one that most URLs have.
+    """
+    longest = F.array_max(F.transform("rule", lambda token: F.struct(F.length(token), token.alias("token"))))["token"]
+    index = rules.withColumn("token", longest)
+    return urls.withColumn("token", F.explode("tokens")).join(index, "token").where(F.size(F.array_except("rule", "tokens")) == 0).drop("token")
 
 
 def blocked_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct ``url`` values that have all tokens of some rule, with the surest such rule as ``mined``."""
-    index = rules.select(F.explode("tokens").alias("token"), F.col("tokens").alias("rule"), "confidence")
-    urls = pages.where("url is not null").select("url").distinct()
-    return (
-        urls.select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
-        .join(index, "token")
-        .groupBy("url", "rule")
-        .agg(F.count("*").alias("found"), F.first("confidence").alias("confidence"))
-        .where(F.col("found") == F.size("rule"))
-        .groupBy("url")
-        .agg(F.max_by("rule", F.struct("confidence", "rule")).alias("mined"))
-    )
+    urls = pages.where("url is not null").select("url").distinct().withColumn("tokens", url_tokens(F.col("url")))
+    found = matching_rules(urls, rules.select(F.col("tokens").alias("rule"), "confidence"))
+    return found.groupBy("url").agg(F.max_by("rule", F.struct("confidence", -F.size("rule"), "rule")).alias("mined"))
 
 
 def judge_urls(
-    pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]], min_support: float = 0.002, min_confidence: float = 0.6
+    pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]], min_confidence: float = 0.6, min_pages: int = 20
 ) -> DataFrame:
     """``page_id``, ``url``, ``host``, ``path``, ``rule``, ``mined`` and ``verdict`` (allow or block) of every page.
 
@@ -100,7 +108,7 @@ def judge_urls(
     it, and allowed if not. A null URL has no tokens and is allowed unless a given rule
     fits. Repeated rows are judged alike; other columns are ignored.
     """
-    mined = blocked_urls(pages, mine_rules(pages, labels, min_support, min_confidence))
+    mined = blocked_urls(pages, mine_rules(pages, labels, min_confidence, min_pages))
     host, path = url_parts(F.col("url"))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path")).join(mined, "url", "left")
     given = given_rule(F.col("host"), F.col("path"), rules)
