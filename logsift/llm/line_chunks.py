@@ -128,9 +128,9 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     The first copy is the one with the smallest doc_id (null before all), then text
     hash and line. What overlaps it in its own text is no copy.
     """
-    found = docs.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(passages(F.col("text"))).alias("passage")
-    )
+    # The hash is computed before the passages are listed, so once for each text.
+    found = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), passages(F.col("text")).alias("passages"))
+    found = found.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
     found = stored(found.select("doc_id", "text_hash", "passage.*").withColumn("hash", F.xxhash64("digest")), "passages")
     times = found.groupBy("hash").count().where("count > 1")
     parts = F.floor(F.col("count") / COPIES_TOGETHER).cast("int") + 1
@@ -147,6 +147,19 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     return compared.where(~overlaps).select("doc_id", "text_hash", "first", "n_lines")
 
 
+def _without(lines: Column, numbers: Column) -> Column:
+    """The lines but those with the given numbers (from 0, in any order), copied stretch by stretch."""
+
+    def kept(gone: Column) -> Column:
+        def stretch(end: Column, k: Column) -> Column:
+            begin = F.coalesce(F.get(gone, k - 1) + 1, F.lit(0))
+            return F.slice(lines, begin + 1, end - begin)
+
+        return F.flatten(F.transform(gone, stretch))
+
+    return _with(F.array_sort(F.array_distinct(F.array_append(numbers, F.size(lines)))), kept)
+
+
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with all copies but the first of each repeated passage cut out of ``text``.
 
@@ -161,10 +174,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
         .agg(F.flatten(F.collect_list(F.sequence(F.col("first"), F.col("first") + F.col("n_lines") - 1))).alias("__lines"))
     )
     joined = docs.join(removed, docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__hash")), "left")
-    rest = _with(
-        F.array_distinct("__lines"),
-        lambda gone: F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains(gone, k)), "\n"),
-    )
+    rest = _with(F.split("text", "\n"), lambda lines: F.array_join(_without(lines, F.col("__lines")), "\n"))
     rest = _with(rest, lambda rest: F.when(F.trim(F.translate(rest, "\n", "")) == "", "").otherwise(rest))
     text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(rest)
     return joined.withColumn("text", text).select(docs.columns)
