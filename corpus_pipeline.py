@@ -21,8 +21,9 @@ from logsift.llm.tables import documents, stored, table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scored = classify_quality(docs, table(spark, sf_dir, "labels"), metadata_column="n_chars")
-    return scored.where("predicted = 1").select(docs.columns)
+    hidden = docs.withColumnsRenamed({name: f"own {name}" for name in ("score", "predicted")})  # the classifier's own columns
+    scored = classify_quality(hidden, table(spark, sf_dir, "labels"), metadata_column="n_chars")
+    return scored.where("predicted = 1").select(*(F.col(f"`{own}`").alias(name) for own, name in zip(hidden.columns, docs.columns)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -174,7 +174,8 @@ def certified_cutoffs(
     """Cutoff by length band, from all labelled documents that pass the fixed rules.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); an id labelled more than once
-    counts once, with its lowest label. Only one count for each band, label and
+    counts once, with its lowest label, and so does one with several documents, with the one
+    of the lowest severity. Only one count for each band, label and
     candidate reaches the driver.
     """
     one_each = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -185,6 +186,9 @@ def certified_cutoffs(
         measured.where(~base_failed())
         .select("doc_id", band().alias("band"), severity().alias("severity"))
         .join(one_each, "doc_id")
+        .groupBy("doc_id", "quality")
+        .agg(F.min(F.struct("severity", "band")).alias("least"))
+        .select("quality", "least.*")
         .groupBy("band", "quality", above.alias("place"))
         .count()
         .collect()

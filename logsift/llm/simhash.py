@@ -51,17 +51,17 @@ def text_fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits as a long) of every whole text."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (64 bits as a long) of every whole text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             found = np.array([text_fingerprint(text, shingle_words) for text in text_bytes(batch)], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"]
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))], ["doc_id", "text_hash", "fingerprint"]
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, fingerprint long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(rows, f"doc_id {kind}, text_hash long, fingerprint long")
 
 
 def _signed(bits: int) -> int:
@@ -135,6 +135,16 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     return pairs.union(through)
 
 
+def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, ``first`` (its first document: without an id last, then by id and text hash) and ``root``, its group."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    groups = stored(prints.groupBy("fingerprint").agg(first.alias("first")), "fingerprint-groups")
+    roots = connected_components(similar_fingerprints(groups.select("fingerprint"), max_bits))
+    return groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every row of ``docs``.
 
@@ -144,21 +154,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     white space, have fingerprint 0 and are linked like any other. Other columns are ignored.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    groups = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprint-groups")
-    roots = connected_components(similar_fingerprints(groups.select("fingerprint"), max_bits))
-    rooted = groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    rooted = _rooted(prints, max_bits)
+    smallest = rooted.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
     component = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group of near duplicates.
+    """``docs`` with one row of each group of near duplicates: the one with the smallest doc_id.
 
-    Rows without an id are kept, since none of them can be named as the one to stay;
-    rows that repeat the id that stays are kept as well.
+    A row without an id stays only if none of its group has one. Of documents that share an id, the
+    one with the smallest text hash stays, and of rows that repeat both, any one.
     """
-    staying = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(staying, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
+    first = _rooted(stored(fingerprints(docs, shingle_words), "fingerprints"), max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    staying = first.select(F.col("first.doc_id").alias("__id"), F.col("first.text_hash").alias("__hash"))
+    hashed = docs.withColumn("__text", F.xxhash64("text"))
+    rows = hashed.join(staying, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__hash")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "__text"]).select(docs.columns)

@@ -268,11 +268,13 @@ def test_first_copy_stays_whole_in_a_text_that_repeats_itself(spark):
 
 
 def test_one_document_of_each_group_stays(spark, odd):
-    """The document with the smallest id stays, wherever the id column stands."""
-    docs = table(spark, [(7, prose(1, 80)), (5, prose(1, 80)), (6, prose(2, 80)), (None, prose(1, 80))]).select("text", "doc_id")
+    """The document with the smallest id stays, wherever the id column stands, and once however often it comes."""
+    rows = [(7, prose(1, 80)), (5, prose(1, 80)), (6, prose(2, 80)), (None, prose(1, 80)), (None, prose(3, 80)), (5, prose(4, 80))]
+    docs = table(spark, rows * 2).select("text", "doc_id")
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == ["text", "doc_id"]
-    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(5, prose(1, 80)), (6, prose(2, 80)), (None, prose(1, 80))}
+    found = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert len(found) == 4 and set(found) == {(5, prose(1, 80)), (6, prose(2, 80)), (None, prose(3, 80)), (5, prose(4, 80))}
     assert simhash.keep_one_of_each(odd).columns == odd.columns
 
 
