@@ -367,3 +367,20 @@ WITH c AS (SELECT host, "timestamp" AS t, count(*) OVER (
   PARTITION BY host ORDER BY "timestamp" RANGE BETWEEN CURRENT ROW AND INTERVAL 59999999 MICROSECONDS FOLLOWING) AS n
   FROM requests WHERE "timestamp" IS NOT NULL)
 SELECT host, max(n) AS peak_requests, arg_max(t, (n, -epoch_us(t))) AS peak_start FROM c GROUP BY host"""
+
+# A request is answered if at most as many paths as the cache has places were used since its path was, itself included.
+CACHE_HIT_CURVE = """
+WITH played AS (
+    SELECT path, row_number() OVER (ORDER BY timestamp, path) AS place FROM requests
+    WHERE timestamp IS NOT NULL AND status = 200 AND starts_with(path, 'GET ')
+), uses AS (
+    SELECT place, lag(place) OVER (PARTITION BY path ORDER BY place) AS earlier FROM played
+), again AS (
+    SELECT a.place - a.earlier - count(b.place) AS paths
+    FROM uses a LEFT JOIN uses b ON b.place < a.place AND b.earlier > a.earlier
+    WHERE a.earlier IS NOT NULL GROUP BY a.place, a.earlier
+), totals AS (SELECT count(*) AS requests, count(DISTINCT path) AS paths FROM played),
+sizes AS (SELECT 1::BIGINT << k::BIGINT AS cache_size FROM range(62) t(k))
+SELECT cache_size, requests, (SELECT count(*) FROM again WHERE again.paths <= cache_size) AS hits
+FROM sizes, totals WHERE requests > 0 AND (cache_size = 1 OR cache_size < 2 * totals.paths)
+"""

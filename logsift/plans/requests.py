@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import approx as apx
 from logsift.operators import breakdowns as brk
+from logsift.operators import caching as cch
 from logsift.operators import networks as net
 from logsift.operators import reports as rep
 from logsift.operators import summaries as smr
@@ -213,3 +214,8 @@ def heavy_networks(spark: SparkSession, root: str, share: float = 0.01) -> DataF
 def path_templates(spark: SparkSession, root: str, max_values: int = tpl.MAX_VALUES) -> DataFrame:
     """Requests and distinct paths per kind of page, with ids and other varying parts folded."""
     return tpl.path_templates(requests(spark, root), max_values)
+
+
+def cache_hit_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How many requests a web cache of each size would have answered."""
+    return cch.cache_hit_curve(requests(spark, root))
