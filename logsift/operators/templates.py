@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.operators.skew import join_unique
@@ -13,6 +13,16 @@ MAX_VALUES = 50
 FOLDED = "*"
 
 
+def method_and_target(path: Column) -> tuple[Column, Column]:
+    """A path's parts before and after its first blank; the target loses its query string.
+
+    Without a blank, all of it is the method.
+    """
+    blank = F.instr(path, " ")
+    method = F.when(blank > 0, F.substring(path, F.lit(1), blank - 1)).otherwise(path)
+    return method, F.when(blank > 0, F.substring_index(F.substring(path, blank + 1, F.length(path)), "?", 1)).otherwise("")
+
+
 def target_templates(targets: DataFrame, max_values: int = MAX_VALUES) -> DataFrame:
     """``target`` and ``template`` of every distinct ``target``.
 
@@ -48,12 +58,9 @@ def target_templates(targets: DataFrame, max_values: int = MAX_VALUES) -> DataFr
 def path_templates(df: DataFrame, max_values: int = MAX_VALUES) -> DataFrame:
     """``method``, ``template``, ``requests`` and distinct ``paths`` of every kind of page.
 
-    A path is split at its first blank into method and target (without one, all of it is the method),
-    and the target loses its query string. See ``target_templates``; methods share the templates.
+    See ``method_and_target`` and ``target_templates``; methods share the templates.
     """
-    blank = F.instr("path", " ")
-    method = F.when(blank > 0, F.substring("path", F.lit(1), blank - 1)).otherwise(F.col("path"))
-    target = F.when(blank > 0, F.substring_index(F.substring("path", blank + 1, F.length("path")), "?", 1)).otherwise("")
+    method, target = method_and_target(F.col("path"))
     counts = materialize(
         df.groupBy("path").agg(F.count("*").alias("requests"))
         .groupBy(method.alias("method"), target.alias("target"))

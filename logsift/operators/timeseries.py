@@ -40,6 +40,11 @@ def wall_seconds(ts: Column) -> Column:
     )
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-free timestamp, by its fields."""
+    return (wall_seconds(ts) - F.second(ts)) * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def day_of(ts: Column) -> Column:
     """Calendar date of a zone-free timestamp."""
     return F.to_date(ts)
@@ -138,13 +143,12 @@ def host_peak_rate(df: DataFrame, seconds: int = 60) -> DataFrame:
         raise ValueError(f"window must be positive, got {seconds}")
     width, block = seconds * 1_000_000, seconds * 60_000_000
     moment, t = F.col("timestamp"), F.col("t")
-    micros = (wall_seconds(moment) - F.second(moment)) * 1_000_000 + (F.date_part(F.lit("SECOND"), moment) * 1_000_000).cast("bigint")
 
     def block_of(time: Column) -> Column:
         return time - F.pmod(time, F.lit(block))
 
     counted = df.where(moment.isNotNull()).groupBy("host", "timestamp").agg(F.count("*").alias("n"))
-    blocks = counted.withColumn("t", micros).select(
+    blocks = counted.withColumn("t", wall_micros(moment)).select(
         "*", block_of(t).alias("own"), F.explode(F.array_distinct(F.array(block_of(t), block_of(t - width)))).alias("block")
     )
     following = Window.partitionBy("host", "block").orderBy("t").rangeBetween(0, width - 1)

@@ -14,6 +14,7 @@ from logsift.operators import breakdowns as brk
 from logsift.operators import caching as cch
 from logsift.operators import networks as net
 from logsift.operators import reports as rep
+from logsift.operators import sequences as seq
 from logsift.operators import summaries as smr
 from logsift.operators import templates as tpl
 from logsift.operators import timeseries as ts
@@ -219,3 +220,8 @@ def path_templates(spark: SparkSession, root: str, max_values: int = tpl.MAX_VAL
 def cache_hit_curve(spark: SparkSession, root: str) -> DataFrame:
     """How many requests a web cache of each size would have answered."""
     return cch.cache_hit_curve(requests(spark, root))
+
+
+def click_sequences(spark: SparkSession, root: str, min_share: float = 0.001) -> DataFrame:
+    """Kinds of pages that clients often open one after another within a visit."""
+    return seq.click_sequences(requests(spark, root), min_share)
