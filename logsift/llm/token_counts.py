@@ -50,6 +50,7 @@ class PieceCounter(dict):
         self.automaton.make_automaton()
         self.bytes_known = len(vocabulary) - len(pieces) == 256
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
+        self.longest = max((len(piece) for piece, _ in pieces), default=1)
         self.single = {piece for piece, _ in pieces if len(piece) == 1}
         #: Then no path crosses a line end, and the parts beside it count by themselves.
         self.cut_lines = self.bytes_known and not any("\n" in piece for piece, _ in pieces)
@@ -67,25 +68,30 @@ class PieceCounter(dict):
         return self.best_path(text)[1]
 
     def best_path(self, text: str) -> tuple[float, int]:
-        """Score and number of pieces of the best segmentation."""
+        """Score and number of pieces of the best segmentation.
+
+        Only as many characters are remembered as the longest piece has, so memory doesn't grow with the text.
+        """
         size = len(text)
-        ending: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]
-        for end, piece in self.automaton.iter(text):
-            ending[end + 1].append(piece)  # longest first
-        scores, counts, unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
+        room = min(size, self.longest) + 1
+        scores, counts, unknown = [0.0] * room, [0] * room, False
+        matches = self.automaton.iter(text)
+        last, piece = next(matches, (size, None))
         for end in range(1, size + 1):
-            best = None
-            for length, score in ending[end]:
-                total = scores[end - length] + score
+            best, count, covered = None, 0, True
+            while last == end - 1:  # longest first
+                length, score = piece
+                total = scores[(end - length) % room] + score
                 if best is None or total > best:
-                    best, counts[end], unknown[end] = total, counts[end - length] + 1, False
+                    best, count = total, counts[(end - length) % room] + 1
+                last, piece = next(matches, (size, None))
             if text[end - 1] not in self.single:
-                total = scores[end - 1] + self.unknown
+                total = scores[(end - 1) % room] + self.unknown
                 if best is None or total > best:
-                    more = len(text[end - 1].encode()) if self.bytes_known else not unknown[end - 1]
-                    best, counts[end], unknown[end] = total, counts[end - 1] + more, True
-            scores[end] = best
-        return scores[size], counts[size]
+                    more = len(text[end - 1].encode()) if self.bytes_known else not unknown
+                    best, count, covered = total, counts[(end - 1) % room] + more, False
+            scores[end % room], counts[end % room], unknown = best, count, not covered
+        return scores[size % room], counts[size % room]
 
     def count(self, text: str | None) -> int:
         """Tokens of a whole text, with a blank before it unless it has one; 0 for null and empty."""

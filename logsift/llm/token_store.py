@@ -150,7 +150,7 @@ def read_tokens(spark: SparkSession, path: str, widths: tuple[int, ...] = WIDTHS
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian, 32 bits each)."""
     segments = spark.read.parquet(path)
     sizes = segments.select("part", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
-    totals = sizes.groupBy("part").agg(F.sum("size").alias("size"))  # one row per writing task
+    totals = sizes.groupBy("part").agg(F.sum("size").alias("size"))
     before = totals.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +170,8 @@ def read_tokens(spark: SparkSession, path: str, widths: tuple[int, ...] = WIDTHS
                     ["doc_id", "start", "ids"],
                 )
 
-    return segments.join(before, "part").mapInArrow(rows, "doc_id long, start long, ids binary")
+    # One small row for each writing task, so the segments are read where they are.
+    return segments.join(F.broadcast(before), "part").mapInArrow(rows, "doc_id long, start long, ids binary")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:

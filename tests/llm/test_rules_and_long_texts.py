@@ -2,9 +2,11 @@
 
 import random
 import time
+import tracemalloc
 from itertools import combinations
 
-from logsift.llm import line_chunks, url_rules
+from logsift.llm import line_chunks, token_counts, token_store, url_rules
+from logsift.llm.encoding import tokenizer_file
 
 
 def test_rules_equal_brute_force(spark):
@@ -45,3 +47,43 @@ def test_many_lines_are_cut_in_linear_time(spark):
     got = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_chunks(docs).collect()}
     assert got == {1: "\n".join(lines[:60_000]), 2: "\n".join(["an own line", *lines[60_000:]])}
     assert time.monotonic() - start < 60
+
+
+def pieces_of(text, scores, unknown):
+    """The fewest-cost pieces of a text by trying all ways to cut it: score and number of pieces."""
+    ways = [(0.0, 0)] if not text else []
+    for size in range(1, len(text) + 1):
+        if text[:size] in scores or size == 1:
+            score, count = pieces_of(text[size:], scores, unknown)
+            ways.append((score + scores.get(text[:size], unknown), count + 1))
+    return max(ways)
+
+
+def test_best_path_equals_all_ways_to_cut():
+    pick = random.Random(5)
+    vocabulary = {"a": -2.03, "b": -3.11, "c": -2.57, "ab": -4.29, "bca": -5.83, "cab": -4.71, "aabb": -6.37, "▁a": -2.91, "▁": -3.43}
+    counter = token_counts.PieceCounter(tuple(vocabulary.items()))
+    for _ in range(300):
+        text = "".join(pick.choice("▁abc") for _ in range(pick.randrange(12)))
+        score, count = counter.best_path(text)
+        want = pieces_of(text, vocabulary, counter.unknown)
+        assert (round(score, 6), count) == (round(want[0], 6), want[1]), text
+
+
+def test_counting_a_text_without_blanks_takes_little_memory():
+    counter = token_counts.PieceCounter((("ab", -1.0), ("c", -2.0), ("abc", -2.5), ("▁", -3.0)))
+    text = "abc" * 200_000
+    tracemalloc.start()
+    assert counter.best_path(text)[1] == 200_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * len(text)  # the automaton's own copy has 4 bytes a character
+
+
+def test_reading_stored_tokens_moves_no_segments(spark, tmp_path):
+    path = str(tmp_path / "store")
+    docs = spark.range(100).selectExpr("id as doc_id", "concat('text number ', id) as text")
+    token_store.write_tokens(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    plan = token_store.read_tokens(spark, path)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line and "chunks" in line]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and not moved
