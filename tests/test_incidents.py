@@ -100,3 +100,11 @@ def test_visits_close_once_and_late_lines_stand_apart(spark, scratch):
         ("a", 0, 29, 2), ("a", 59, 88, 2), ("a", 401, 401, 1), ("a", 800, 800, 1), ("b", 60, 60, 1), ("b", 400, 400, 1),
     ]
     assert [row["line_no"] for row in spark.read.parquet(f"{scratch}/late").collect()] == [99]
+
+
+def test_visits_search_each_line_once_for_its_time(spark):
+    """However often the time is used, late lines and filters included."""
+    lines = spark.createDataFrame([("f", 1, line(START), START)], running.LINES_SCHEMA)
+    for rows in (visits.late_lines(lines), visits.finished_visits(lines)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("[+-][0-9]{4}") == 1
