@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from logsift.sources.storage import materialize
 
-#: Most rows that one task orders at a time.
-BLOCK = 1 << 20
+#: Most rows that one task orders at a time. Tasks side by side hold one block each, so it is small.
+BLOCK = 1 << 18
 #: Parts into which a range of requests is split until each part is one block.
 FAN = 1024
 

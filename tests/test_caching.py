@@ -1,12 +1,15 @@
 """The cache hit curve against caches played through request by request."""
 
 import random
+import tracemalloc
 from collections import OrderedDict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from logsift.operators import caching
 from logsift.operators.caching import cache_hit_curve, larger_before
 
 SCHEMA = "host string, timestamp timestamp_ntz, path string, status int, content_size long"
@@ -60,3 +63,18 @@ def test_one_path_and_no_requests(spark):
     one = [("h", moment, "GET /", 200, 1)] * 3
     assert [tuple(r) for r in cache_hit_curve(spark.createDataFrame(one, SCHEMA)).collect()] == [(1, 3, 2)]
     assert cache_hit_curve(spark.createDataFrame([("h", None, "GET /", 200, 1)], SCHEMA)).collect() == []
+
+
+def test_a_full_block_takes_little_memory():
+    """Several tasks of one machine hold a block each."""
+    n = caching.BLOCK
+    starts = np.random.default_rng(3).permutation(n)
+    zeros = np.zeros(n, np.int64)
+    rows = pd.DataFrame({"end": np.arange(n), "gap": zeros, "start": starts, "inside": zeros, "strip": starts % 7, "lower": zeros, "left": zeros})
+    tracemalloc.start()
+    try:
+        caching._within_chunk(rows)
+        caching._within_block(rows)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
