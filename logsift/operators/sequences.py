@@ -13,21 +13,19 @@ from logsift.operators.templates import MAX_VALUES, method_and_target, target_te
 from logsift.operators.timeseries import SESSION_GAP_SECONDS, wall_micros
 from logsift.sources.storage import materialize
 
-VISIT = ["host", "visit"]
-
 
 def timed_pages(df: DataFrame, max_values: int = MAX_VALUES) -> DataFrame:
-    """``host``, time ``t`` in microseconds and ``page`` of the requests with a time, each once.
+    """``host``, time ``t`` in microseconds and ``page`` of the requests with a time.
 
     A page is the method, a blank and the path's template; templates come from all of ``df``.
     """
     method, target = method_and_target(F.col("path"))
     templates = target_templates(df.select(target.alias("target")), max_values)
-    timed = df.where("timestamp is not null").select("host", "timestamp", "path").distinct()
+    timed = df.where("timestamp is not null")
     timed = materialize(timed.select("host", wall_micros(F.col("timestamp")).alias("t"), method.alias("method"), target.alias("target")))
     rows = timed.groupBy("target").agg(F.count("*").alias("rows"))
     paged = join_unique(timed, materialize(templates.join(rows, "target")), "target", "rows", timed.count())
-    return paged.select("host", "t", F.concat_ws(" ", "method", "template").alias("page")).distinct()
+    return paged.select("host", "t", F.concat_ws(" ", "method", "template").alias("page"))
 
 
 def click_sequences(
@@ -43,6 +41,8 @@ def click_sequences(
     crawler's endless visit costs a row per sequence, not one per way to find it. Its times are kept by
     slots of ``gap_seconds``, and no task holds all of them. Where ``min_share`` of the visits is a single
     visit, every part of every visit is a result; take a larger share for small tables.
+
+    Visits and common pages are numbered first, so that the steps that find sequences move numbers only.
     """
     if not 0 < min_share <= 1 or gap_seconds <= 0:
         raise ValueError(f"share must be in (0, 1] and gap positive, got {min_share} and {gap_seconds}")
@@ -58,37 +58,47 @@ def click_sequences(
     slots = opened.groupBy("host", "slot").agg(F.min(F.get("times", F.lit(0))).alias("first"), F.max(F.element_at("times", -1)).alias("last"))
     in_order = Window.partitionBy("host").orderBy("slot")
     before = F.lag("last").over(in_order)
-    slots = slots.withColumn("begins", F.when(before.isNull() | (F.col("first") - before >= gap), F.col("slot")))
-    slots = materialize(slots.withColumn("visit", F.last("begins", ignorenulls=True).over(in_order)))
+    begins = before.isNull() | (F.col("first") - before >= gap)
+    slots = slots.withColumn("begins", F.when(begins, F.monotonically_increasing_id()))
+    slots = materialize(slots.withColumn("visit", F.last("begins", ignorenulls=True).over(in_order)).select("host", "slot", "visit", "begins"))
     needed = ceil(Decimal(str(min_share)) * slots.where("begins is not null").count())
 
-    opened = opened.join(slots.select("host", "slot", "visit"), ["host", "slot"])
-    pages = opened.groupBy(*VISIT, "page").agg(
-        F.max(F.element_at("times", -1)).alias("last"), F.array_sort(F.collect_list(F.get("times", F.lit(0)))).alias("firsts")
+    opened = materialize(opened.join(slots.drop("begins"), ["host", "slot"]).drop("host"))
+    pages = materialize(
+        opened.groupBy("visit", "page").agg(
+            F.max(F.element_at("times", -1)).alias("last"), F.array_sort(F.collect_list(F.get("times", F.lit(0)))).alias("firsts")
+        )
     )
     common = pages.groupBy("page").agg(F.count("*").alias("visits")).where(F.col("visits") >= needed)
-    pages = materialize(pages.join(common.select("page"), "page", "left_semi"))
-    opened = materialize(opened.join(common.select("page"), "page", "left_semi"))
-
-    frequent = common.select(F.array("page").alias("pages"), "visits")
-    found = pages.select(*VISIT, F.array("page").alias("pages"), F.get("firsts", F.lit(0)).alias("end"))
+    common = materialize(common.withColumn("number", F.monotonically_increasing_id()))
+    numbers = common.select("page", "number")
+    pages = materialize(pages.join(numbers, "page").drop("page"))
+    # A slot's first time is among ``firsts`` already.
+    again = opened.where("size(times) > 1").withColumn("times", F.slice("times", 2, 1 << 30))
+    again = materialize(again.join(numbers, "page").drop("page"))
+
+    frequent = common.select(F.array("number").alias("pages"), "visits")
+    found = pages.select("visit", F.array("number").alias("pages"), F.get("firsts", F.lit(0)).alias("end"))
     result = frequent.where("false")
     while True:
         # Without its first page, a frequent sequence is one of those found before.
-        rest = F.concat(F.slice("sequence", 2, F.size("sequence")), F.array("page"))
+        rest = F.concat(F.slice("sequence", 2, F.size("sequence")), F.array("number"))
         longer = (
             found.withColumnRenamed("pages", "sequence")
-            .join(pages, VISIT)
+            .join(pages, "visit")
             .where("last > end")
             .withColumn("pages", rest)
             .join(frequent.select("pages"), "pages", "left_semi")
-            .withColumn("pages", F.concat("sequence", F.array("page")))
+            .withColumn("pages", F.concat("sequence", F.array("number")))
         )
         frequent = materialize(longer.groupBy("pages").agg(F.count("*").alias("visits")).where(F.col("visits") >= needed))
         if frequent.isEmpty():
-            return result
+            break
         result = result.union(frequent)
         # The page's next time is in the slot where the sequence ended so far, or the first of a later slot.
         kept = longer.join(frequent.select("pages"), "pages", "left_semi").withColumn("slot", slot_of(F.col("end")))
         following = F.least(*(F.array_min(F.filter(times, lambda t: t > F.col("end"))) for times in ("times", "firsts")))
-        found = materialize(kept.join(opened, [*VISIT, "page", "slot"], "left").select(*VISIT, "pages", following.alias("end")))
+        found = materialize(kept.join(again, ["visit", "number", "slot"], "left").select("visit", "pages", following.alias("end")))
+    named = result.select("pages", "visits", F.posexplode("pages").alias("place", "number")).join(numbers, "number")
+    named = named.groupBy("pages", "visits").agg(F.array_sort(F.collect_list(F.struct("place", "page"))).alias("named"))
+    return named.select(F.col("named.page").alias("pages"), "visits")

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from logsift.operators import sequences
 from logsift.operators.sequences import click_sequences
 
 SCHEMA = "host string, timestamp timestamp_ntz, path string"
@@ -64,6 +65,21 @@ def test_equals_all_parts_of_all_visits(spark, seed):
     assert len(found) == len(expected) and {tuple(r.pages): r.visits for r in found} == expected
 
 
+def test_steps_that_find_sequences_move_numbers_only(spark, monkeypatch):
+    stored, materialize = [], sequences.materialize
+
+    def noted(df, *partition_by):
+        stored.append(df.schema)
+        return materialize(df, *partition_by)
+
+    monkeypatch.setattr(sequences, "materialize", noted)
+    rows = [("h", START + timedelta(seconds=i), f"GET /{page}") for i, page in enumerate("aba")]
+    found = {tuple(r.pages): r.visits for r in click_sequences(spark.createDataFrame(rows, SCHEMA), 1).collect()}
+    assert found == brute_force(rows, 1, page_of)
+    steps = [schema.simpleString() for schema in stored if "pages" in schema.names]
+    assert len(steps) > 2 and not any("string" in step for step in steps)
+
+
 def test_no_visits_and_bad_shares(spark):
     nothing = spark.createDataFrame([("h", None, "GET /")], SCHEMA)
     assert click_sequences(nothing).collect() == []
