@@ -14,7 +14,6 @@ Everything is built from DataFrame functions and Spark's own feature and model t
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -292,13 +291,12 @@ def _share(found: Column, notice: Column) -> Column:
     return F.size(F.array_intersect(found, notice)) / F.size(notice)
 
 
-def best_passage(found: Column, weights: list[float]) -> Column:
+def best_passage(found: Column, weights: Column) -> Column:
     """The neighbouring words with the highest sum of weights: that sum as ``evidence``, and ``words``, with one more on either side."""
-    table = F.from_json(F.lit(json.dumps(weights)), "array<double>")  # computed once, when the job is planned
 
     def weight(_: Column, k: Column, found: Column) -> Column:
         own, pair = _buckets(found, k)
-        return F.get(table, own) + F.get(table, pair) - DRIFT
+        return F.get(weights, own) + F.get(weights, pair) - DRIFT
 
     def add(run: Column, weight: Column) -> Column:
         total, number = run["total"] + weight, run["number"] + 1
@@ -337,7 +335,10 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     model = train(docs)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-    read = lines.withColumn("passage", best_passage(words(F.col("notice")), model.weights)).where(F.col("passage.evidence") > -model.intercept)
+    # As a row instead of a literal: Spark's driver writes out and keeps the text of every plan, with all that is in it.
+    weights = F.broadcast(docs.sparkSession.createDataFrame([(model.weights,)], "weights array<double>"))
+    passage = best_passage(words(F.col("notice")), F.col("weights"))
+    read = lines.crossJoin(weights).withColumn("passage", passage).where(F.col("passage.evidence") > -model.intercept)
     numbered = read.select("doc_id", "line", "notice", "passage.words", _numbers(F.col("passage.words")).alias("numbers"))
     names = F.array(*map(F.lit, model.families))
     judged = model.family_model.setProbabilityCol("probabilities").transform(model.vectors.transform(numbered)).select(

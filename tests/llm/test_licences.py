@@ -2,7 +2,7 @@
 
 import random
 
-from logsift.llm.license_scan import find_licences
+from logsift.llm.license_scan import FEATURES, find_licences
 
 PARAGRAPHS = [
     ("lgpl", "You may redistribute it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
@@ -43,3 +43,9 @@ def test_families_are_told_apart(spark):
 
 def test_no_documents_have_no_notices(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_the_plan_does_not_spell_out_the_weights(spark):
+    docs = spark.createDataFrame([(1, "This package is released under the MIT License")], "doc_id long, text string")
+    # Written out, each weight takes more than two characters.
+    assert len(find_licences(docs)._jdf.queryExecution().toString()) < 2 * FEATURES
