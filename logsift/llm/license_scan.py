@@ -18,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,13 +237,25 @@ def sample_lines(docs: DataFrame) -> DataFrame:
 @dataclass
 class LicenceModel:
     families: list[str]
-    vectors: CountVectorizerModel
+    vectors: CountVectorizerModel  # of the features that notices have
     weights: list[float]  # of each feature, for a licence against ordinary text
+    others: list[float]  # the same, but 0 for the features that notices have
     intercept: float
     family_model: LogisticRegressionModel
     cutoff: float
 
 
+def _family_features(rows: DataFrame, vectors: CountVectorizerModel) -> DataFrame:
+    """What the family model reads: each feature that notices have, and one sum of the weights of all others.
+
+    Rows have ``numbers`` and ``others``. A column for every other feature would multiply with the
+    number of families, and Spark's driver holds dozens of such tables while it trains.
+    """
+    other = F.aggregate("numbers", F.lit(0.0), lambda total, number: total + F.get("others", number.cast("int")))
+    counted = vectors.transform(rows.withColumn("other", other).drop("others"))
+    return VectorAssembler(inputCols=[vectors.getOutputCol(), "other"], outputCol="family_features").transform(counted)
+
+
 def train(docs: DataFrame) -> LicenceModel:
     """Both classifiers, and the calibrated cutoff for naming a family."""
     spark, families = docs.sparkSession, [*NOTICES, NONE]
@@ -270,20 +282,25 @@ def train(docs: DataFrame) -> LicenceModel:
         label.alias("family"), (F.col("family") != NONE).cast("double").alias("licence"), held.alias("unseen"), _numbers(F.col("words")).alias("numbers")
     )
     examples = stored(examples, "licence-examples")
-    vectors = CountVectorizer(inputCol="numbers", outputCol="features", vocabSize=FEATURES).fit(examples)
-    examples = vectors.transform(examples).coalesce(4).cache()
-    seen = examples.where(~F.col("unseen"))
+    counts = CountVectorizer(inputCol="numbers", outputCol="features", vocabSize=FEATURES)
+    vectors = counts.fit(examples)
+    seen = vectors.transform(examples.where(~F.col("unseen"))).coalesce(4)
     licence = LogisticRegression(labelCol="licence", maxIter=30, regParam=2e-3).fit(seen)
     weights = [0.0] * FEATURES
     for number, weight in zip(vectors.vocabulary, licence.coefficients.toArray()):
         weights[int(number)] = round(float(weight), 4)
-    family = LogisticRegression(labelCol="family", maxIter=30, regParam=1e-3, family="multinomial").fit(seen)
+    vectors, others = counts.fit(examples.where("licence = 1")), list(weights)
+    for number in vectors.vocabulary:
+        others[int(number)] = 0.0
+    row = F.broadcast(spark.createDataFrame([(others,)], "others array<double>"))
+    examples = _family_features(examples.crossJoin(row), vectors).coalesce(4).cache()
+    family = LogisticRegression(featuresCol="family_features", labelCol="family", maxIter=30, regParam=1e-3, family="multinomial").fit(examples.where(~F.col("unseen")))
     judged = family.transform(examples.where("unseen and licence = 1")).select((F.col("prediction") == F.col("family")).alias("right"), F.array_max(vector_to_array("probability")).alias("sure"))
     cutoffs = [k / 20 for k in range(8, 20)]
     row = judged.agg(*(F.avg(F.when(F.col("sure") >= t, F.col("right").cast("int"))).alias(str(k)) for k, t in enumerate(cutoffs))).first()
     examples.unpersist()
     cutoff = next((t for t, share in zip(cutoffs, row) if share is not None and share >= RIGHT), cutoffs[-1])
-    return LicenceModel(families, vectors, weights, float(licence.intercept), family, cutoff)
+    return LicenceModel(families, vectors, weights, others, float(licence.intercept), family, cutoff)
 
 
 def _share(found: Column, notice: Column) -> Column:
@@ -336,12 +353,12 @@ def find_licences(docs: DataFrame) -> DataFrame:
     model = train(docs)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
     # As a row instead of a literal: Spark's driver writes out and keeps the text of every plan, with all that is in it.
-    weights = F.broadcast(docs.sparkSession.createDataFrame([(model.weights,)], "weights array<double>"))
+    weights = F.broadcast(docs.sparkSession.createDataFrame([(model.weights, model.others)], "weights array<double>, others array<double>"))
     passage = best_passage(words(F.col("notice")), F.col("weights"))
     read = lines.crossJoin(weights).withColumn("passage", passage).where(F.col("passage.evidence") > -model.intercept)
-    numbered = read.select("doc_id", "line", "notice", "passage.words", _numbers(F.col("passage.words")).alias("numbers"))
+    numbered = read.select("doc_id", "line", "notice", "passage.words", _numbers(F.col("passage.words")).alias("numbers"), "others")
     names = F.array(*map(F.lit, model.families))
-    judged = model.family_model.setProbabilityCol("probabilities").transform(model.vectors.transform(numbered)).select(
+    judged = model.family_model.setProbabilityCol("probabilities").transform(_family_features(numbered, model.vectors)).select(
         "doc_id", "line", "notice", "words", F.get(names, F.col("prediction").cast("int")).alias("guess"), F.array_max(vector_to_array("probabilities")).alias("probability")
     )
     known = notices(docs.sparkSession).select("family", pairs(F.col("words")).alias("pairs"))

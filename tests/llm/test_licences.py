@@ -2,7 +2,7 @@
 
 import random
 
-from logsift.llm.license_scan import FEATURES, find_licences
+from logsift.llm.license_scan import FEATURES, find_licences, train
 
 PARAGRAPHS = [
     ("lgpl", "You may redistribute it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
@@ -49,3 +49,8 @@ def test_the_plan_does_not_spell_out_the_weights(spark):
     docs = spark.createDataFrame([(1, "This package is released under the MIT License")], "doc_id long, text string")
     # Written out, each weight takes more than two characters.
     assert len(find_licences(docs)._jdf.queryExecution().toString()) < 2 * FEATURES
+
+
+def test_the_family_model_does_not_grow_with_the_words_of_ordinary_text(spark):
+    texts = [(k, " ".join(f"word{k}x{i}" for i in range(100))) for k in range(30)]
+    assert train(spark.createDataFrame(texts, "doc_id long, text string")).family_model.numFeatures < 3000
