streaming_hourly_status_counts: read each line's time once

Symptom: The hourly status report spent most of its parsing time on the stamp of each line.
Evidence: The optimizer copied the time's expression into the filter for undated lines, so the filter and the projection each searched the line for its stamp, the filter up to seven times. The four stages that read the stream's lines took 6.0 CPU seconds for 261,517 lines.
Fix: The time is a computed-once column, as in the client visits, and the hourly window itself leaves out lines without a time. The helper for such columns now stands with the other parsing functions.
Effect: at 1 GB of input CPU 858 -> 569 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3416 -> 2004 s, shuffle 11.74 -> 11.74 GB, spill 0.00 -> 0.00 GB, read 31.71 -> 31.71 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 880 -> 700 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 5.29 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -36,6 +36,15 @@ def non_blank(df: DataFrame, column: str = "line") -> DataFrame:
     return df.where(~fields.is_blank(F.col(column)))
 
 
+def computed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a column that is computed once a row, however often it is used.
+
+    The optimizer copies a plain column's expression to each place that uses it, filters included,
+    so patterns would be searched many times; it doesn't do so with a generated column.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_access_log(df: DataFrame, column: str = "line", keep: list[str] | None = None) -> DataFrame:
     """One typed request row per input row, blank and malformed lines included.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsift.operators.parse import parse_lines
+from logsift.operators.parse import computed_once, parse_lines
 from logsift.operators.rollup import report_rollup
 from logsift.sources.logs import true_path
 from logsift.sources.storage import path_exists
@@ -82,10 +82,13 @@ def path_totals(lines: DataFrame) -> DataFrame:
 
 
 def hourly_status_totals(lines: DataFrame) -> DataFrame:
-    """Running lines per one-hour event-time window and status; no watermark."""
-    parsed = parse_lines(lines).where(F.col("timestamp").isNotNull())
+    """Running lines per one-hour event-time window and status; no watermark.
+
+    Lines without a time are in no window.
+    """
+    timed = computed_once(parse_lines(lines), F.col("timestamp"), "requested_at")
     return (
-        parsed.groupBy(F.window("timestamp", "1 hour"), "status")
+        timed.groupBy(F.window("requested_at", "1 hour"), "status")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("window.start").alias("window_start"), "status", "count")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions.fields import STAMP_PATTERN, host_of, seconds_of_offset, wall_clock_of_stamp
-from logsift.operators.parse import non_blank
+from logsift.operators.parse import computed_once, non_blank
 from logsift.operators.timeseries import SESSION_GAP_SECONDS, wall_seconds
 
 #: A line that is delivered later than this after its own time belongs to no visit.
@@ -20,22 +20,13 @@ LATE_SECONDS = 3600
 VISITS = "host STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, requests BIGINT"
 
 
-def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add a column that is computed once a row, however often it is used.
-
-    The optimizer copies a plain column's expression to each place that uses it, filters included,
-    so patterns would be searched many times; it doesn't do so with a generated column.
-    """
-    return df.select("*", F.explode(F.array(value)).alias(name))
-
-
 def _with_instants(lines: DataFrame) -> DataFrame:
     """Add ``host`` and ``requested_at``, the instant that a line names; lines without one are left out."""
-    stamped = _once(non_blank(lines), F.regexp_extract("line", STAMP_PATTERN, 0), "stamp")
+    stamped = computed_once(non_blank(lines), F.regexp_extract("line", STAMP_PATTERN, 0), "stamp")
     # A stamp with its brackets, as in '[22/Mar/2024:00:00:20 +0100]', has fixed places.
-    clocked = _once(stamped, wall_clock_of_stamp(F.substring("stamp", 2, 20)), "timestamp")
+    clocked = computed_once(stamped, wall_clock_of_stamp(F.substring("stamp", 2, 20)), "timestamp")
     instant = F.timestamp_seconds(wall_seconds(F.col("timestamp")) - seconds_of_offset(F.substring("stamp", 23, 5)))
-    timed = _once(clocked, instant, "requested_at").where("requested_at is not null")
+    timed = computed_once(clocked, instant, "requested_at").where("requested_at is not null")
     return timed.withColumn("host", host_of(F.col("line")))
 
 
