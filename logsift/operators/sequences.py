click_sequences: look up pages only for visits that can hold a sequence

Symptom: Finding click sequences read and stored every visit's pages several times, though most visits have a single request.
Evidence: At 120,596 requests, 82,316 of 91,176 visits consist of one moment and so hold no sequence. Still their pages were collected, stored, joined with their visit, stored again and counted. The query read 3.17 million rows.
Fix: Visits are found from hosts and times alone, before any page is looked up. Only the pages of visits with two or more moments are collected and stored. All visits still count for the share that a sequence needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 1032 s, shuffle 3.69 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.01 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 344 -> 231 MB; at 6 GB of input CPU 4647 -> 3175 s, shuffle 25.40 -> 14.44 GB, spill 0.00 -> 0.00 GB, read 19.61 -> 11.50 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 1279 -> 974 s, shuffle 4.10 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 223 MB.

@@ -51,19 +51,23 @@ def click_sequences(
     def slot_of(time: Column) -> Column:
         return time - F.pmod(time, F.lit(gap))
 
-    opened = materialize(
-        timed_pages(df, max_values).groupBy("host", slot_of(F.col("t")).alias("slot"), "page").agg(F.array_sort(F.collect_set("t")).alias("times"))
-    )
     # Times within one slot are closer than the gap, so only a slot's first request can begin a visit.
-    slots = opened.groupBy("host", "slot").agg(F.min(F.get("times", F.lit(0))).alias("first"), F.max(F.element_at("times", -1)).alias("last"))
+    timed = df.where("timestamp is not null").select("host", wall_micros(F.col("timestamp")).alias("t"))
+    slots = timed.groupBy("host", slot_of(F.col("t")).alias("slot")).agg(F.min("t").alias("first"), F.max("t").alias("last"))
     in_order = Window.partitionBy("host").orderBy("slot")
     before = F.lag("last").over(in_order)
     begins = before.isNull() | (F.col("first") - before >= gap)
     slots = slots.withColumn("begins", F.when(begins, F.monotonically_increasing_id()))
-    slots = materialize(slots.withColumn("visit", F.last("begins", ignorenulls=True).over(in_order)).select("host", "slot", "visit", "begins"))
+    # A visit of a single moment, as most are in many logs, contains no sequence.
+    goes_on = F.lead("begins", 1, -1).over(in_order).isNull()
+    several = F.col("begins").isNull() | (F.col("first") < F.col("last")) | goes_on
+    visit = F.last("begins", ignorenulls=True).over(in_order)
+    slots = materialize(slots.select("host", "slot", "begins", visit.alias("visit"), several.alias("several")))
     needed = ceil(Decimal(str(min_share)) * slots.where("begins is not null").count())
 
-    opened = materialize(opened.join(slots.drop("begins"), ["host", "slot"]).drop("host"))
+    longer_visits = slots.where("several").select("host", "slot", "visit")
+    paged = timed_pages(df, max_values).withColumn("slot", slot_of(F.col("t"))).join(longer_visits, ["host", "slot"])
+    opened = materialize(paged.groupBy("visit", "slot", "page").agg(F.array_sort(F.collect_set("t")).alias("times")))
     pages = materialize(
         opened.groupBy("visit", "page").agg(
             F.max(F.element_at("times", -1)).alias("last"), F.array_sort(F.collect_list(F.get("times", F.lit(0)))).alias("firsts")

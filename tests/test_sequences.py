@@ -85,3 +85,26 @@ def test_no_visits_and_bad_shares(spark):
     assert click_sequences(nothing).collect() == []
     with pytest.raises(ValueError):
         click_sequences(nothing, 0)
+
+
+def test_visits_of_one_moment_only_count_as_visits(spark, monkeypatch):
+    """Requests without a host or path included."""
+    stored, materialize = [], sequences.materialize
+
+    def noted(df, *partition_by):
+        stored.append(materialize(df, *partition_by))
+        return stored[-1]
+
+    monkeypatch.setattr(sequences, "materialize", noted)
+    rows = [(host, START + timedelta(seconds=i), path) for host in ("h", None) for i, path in enumerate(["GET /a", None, "GET /b"])]
+    rows += [(f"once {i}", START, path) for i in range(6) for path in ("GET /a", "GET /b")]
+    # Just over and just under half an hour between two requests.
+    rows += [("apart", START + timedelta(seconds=1801 * i), "GET /a") for i in range(2)]
+    rows += [("near", START + timedelta(seconds=1799 * i), "GET /a") for i in range(2)]
+    requests = spark.createDataFrame(rows * 2, SCHEMA)
+    found = {tuple(r.pages): r.visits for r in click_sequences(requests, 0.09).collect()}
+    assert found == {("GET /a", "GET /b"): 1, ("GET /a", ""): 1, ("", "GET /b"): 1, ("GET /a", "", "GET /b"): 1, ("GET /a", "GET /a"): 1}
+    # All eleven visits count, so a tenth of them is more than one.
+    assert click_sequences(requests, 0.1).isEmpty()
+    paged = [table for table in stored if "times" in table.columns and "page" in table.columns]
+    assert paged and all(table.count() <= 5 for table in paged)
