@@ -22,9 +22,9 @@ VISITS = "host STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, requests BIGI
 
 def _with_instants(lines: DataFrame) -> DataFrame:
     """Add ``host`` and ``requested_at``, the instant that a line names; lines without one are left out."""
-    stamped = computed_once(non_blank(lines), F.regexp_extract("line", STAMP_PATTERN, 0), "stamp")
+    stamped = non_blank(lines).withColumn("stamp", F.regexp_extract("line", STAMP_PATTERN, 0))
     # A stamp with its brackets, as in '[22/Mar/2024:00:00:20 +0100]', has fixed places.
-    clocked = computed_once(stamped, wall_clock_of_stamp(F.substring("stamp", 2, 20)), "timestamp")
+    clocked = stamped.withColumn("timestamp", wall_clock_of_stamp(F.substring("stamp", 2, 20)))
     instant = F.timestamp_seconds(wall_seconds(F.col("timestamp")) - seconds_of_offset(F.substring("stamp", 23, 5)))
     timed = computed_once(clocked, instant, "requested_at").where("requested_at is not null")
     return timed.withColumn("host", host_of(F.col("line")))

@@ -108,3 +108,14 @@ def test_visits_search_each_line_once_for_its_time(spark):
     for rows in (visits.late_lines(lines), visits.finished_visits(lines)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("[+-][0-9]{4}") == 1
+        # The clock's parts are plain columns: only there Spark computes what they have in common once.
+        assert plan.count("Generate explode") == 1
+
+
+def test_visits_leave_out_lines_without_a_time(spark):
+    """Made-up damaged lines: no stamp, an impossible date, no text; none is late either."""
+    texts = ["no time", line(START).replace("/20", "/2x"), line(START).replace("[", "[9"), "", " ", None, line(START, "b")]
+    rows = [("f", number, text, START + dt.timedelta(seconds=5)) for number, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows * 2, running.LINES_SCHEMA)
+    assert [(row["host"], row["requests"]) for row in visits.finished_visits(lines).collect()] == [("b", 2)]
+    assert visits.late_lines(lines).count() == 0
