click_sequences: find path templates with fewer passes over the paths

Symptom: Before any sequence is looked for, the distinct paths were read about six times for each level of their templates.
Evidence: Each level copied the paths, counted them, and grouped them twice, once for the size of each group and once for its next segments. At 120,596 requests, click_sequences read 2.32 million rows in 140 stages.
Fix: One grouping gives both the sizes and the next segments, totals come from it, and a level reads what the one before stored instead of a copy. The requests' pages are cut from one stored table, also for those without a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 1032 s, shuffle 3.69 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.01 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 344 -> 231 MB; at 6 GB of input CPU 4647 -> 3175 s, shuffle 25.40 -> 14.44 GB, spill 0.00 -> 0.00 GB, read 19.61 -> 11.50 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 1279 -> 974 s, shuffle 4.10 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 223 MB.

@@ -20,11 +20,11 @@ def timed_pages(df: DataFrame, max_values: int = MAX_VALUES) -> DataFrame:
     A page is the method, a blank and the path's template; templates come from all of ``df``.
     """
     method, target = method_and_target(F.col("path"))
-    templates = target_templates(df.select(target.alias("target")), max_values)
-    timed = df.where("timestamp is not null")
-    timed = materialize(timed.select("host", wall_micros(F.col("timestamp")).alias("t"), method.alias("method"), target.alias("target")))
+    requests = materialize(df.select("host", wall_micros(F.col("timestamp")).alias("t"), method.alias("method"), target.alias("target")))
+    templates, timed = target_templates(requests.select("target"), max_values), requests.where("t is not null")
     rows = timed.groupBy("target").agg(F.count("*").alias("rows"))
-    paged = join_unique(timed, materialize(templates.join(rows, "target")), "target", "rows", timed.count())
+    counted = materialize(templates.join(rows, "target"))
+    paged = join_unique(timed, counted, "target", "rows", counted.agg(F.sum("rows")).first()[0] or 0)
     return paged.select("host", "t", F.concat_ws(" ", "method", "template").alias("page"))
 
 

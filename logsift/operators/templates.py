@@ -31,16 +31,17 @@ def target_templates(targets: DataFrame, max_values: int = MAX_VALUES) -> DataFr
     merges their subtrees. A subtree with no more targets than that can't have such a place, so it
     is done at once: only crowded subtrees need another level, and each level is stored.
     """
-    ongoing = targets.select("target").distinct().select("target", F.split("target", "/").alias("segments"), F.lit("").alias("template"))
+    ongoing = materialize(targets.select("target").distinct().select("target", F.split("target", "/").alias("segments"), F.lit("").alias("template")))
     level, done = 0, None
     while True:
-        ongoing = materialize(ongoing.withColumn("next", F.get("segments", F.lit(level))))
-        left = ongoing.count()
-        values = ongoing.where("next is not null").groupBy("template", "next").agg(F.count("*").alias("targets"))
-        groups = values.groupBy("template").agg(F.count("*").alias("values"), F.sum("targets").alias("targets"))
-        # Targets that end here count for the size of the group as well.
-        sizes = ongoing.groupBy("template").agg(F.count("*").alias("rows"))
-        stepped = join_unique(ongoing, materialize(sizes.join(groups, "template", "left")), "template", "rows", left)
+        ongoing = ongoing.withColumn("next", F.get("segments", F.lit(level)))
+        values = ongoing.groupBy("template", "next").agg(F.count("*").alias("targets"))
+        # Targets that end here have no next segment, but count for the size of the group as well.
+        going_on = F.when(F.col("next").isNotNull(), F.col("targets"))
+        groups = materialize(
+            values.groupBy("template").agg(F.count("next").alias("values"), F.sum(going_on).alias("targets"), F.sum("targets").alias("rows"))
+        )
+        stepped = join_unique(ongoing, groups, "template", "rows", groups.agg(F.sum("rows")).first()[0] or 0)
         few = F.col("next").isNull() | (F.col("targets") <= max_values)
         rest = F.concat(F.col("template"), F.array_join(F.transform(F.slice("segments", level + 1, F.lit(1 << 30)), lambda s: F.concat(F.lit("/"), s)), ""))
         segment = F.when(F.col("values") > max_values, F.lit(FOLDED)).otherwise(F.col("next"))

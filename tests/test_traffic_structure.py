@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from logsift.operators import skew
+from logsift.operators import skew, templates
 from logsift.operators.breakdowns import hourly_bytes, top_bandwidth_paths
 from logsift.operators.networks import heavy_networks
 from logsift.operators.sharing import shareable_requests
@@ -91,6 +91,21 @@ def test_path_templates_equal_brute_force(spark, monkeypatch, shares):
     assert {tuple(row) for row in found.collect()} == brute_templates(paths, 4)
 
 
+def test_path_templates_store_the_paths_once_a_level(spark, monkeypatch):
+    stored, materialize = [], templates.materialize
+
+    def noted(df, *partition_by):
+        stored.append(df.columns)
+        return materialize(df, *partition_by)
+
+    monkeypatch.setattr(templates, "materialize", noted)
+    paths = [f"GET /a/{number}" for number in range(10)] + [None]
+    found = path_templates(spark.createDataFrame([(p,) for p in paths], "path string"), max_values=4)
+    assert {tuple(row) for row in found.collect()} == {("GET", "/a/*", 10, 10), (None, "", 1, 1)}
+    # Three segments and the end of the path, after the distinct paths themselves.
+    assert sum("segments" in columns for columns in stored) == 1 + 4
+
+
 def test_shareable_requests_hide_hosts_and_rare_paths(spark):
     rows = [(f"h{k}", None, "GET /known?id=%d" % k, 200, k) for k in range(3)]
     rows += [("h1", None, "GET /rare", 404, None), ("h1", None, "GET /rare?x", 404, None), ("", None, "GET /rare", 404, 1), ("", None, "GET /rare?y", None, 1), ("h2", None, "", 400, 1)]
